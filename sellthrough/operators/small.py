@@ -1,0 +1,26 @@
+"""Broadcast a join side only after checking that it is small.
+
+Lookup tables (typology channels, identity rules, month codes) are fixed in
+size, but they are still counted before being broadcast: a side over the
+limit is joined with a shuffle instead, and AQE may still pick a broadcast at
+runtime from the measured stage size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a
+    large input.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -1,0 +1,121 @@
+"""Shared fragments of the reference SQL that tests run on DuckDB.
+
+Each job module states, next to its Spark job, a DuckDB query over the input
+tables (registered as views under their table names) that computes the same
+result.  These fragments spell out the parts they share: text cleaning and
+the standardised sheet rows.
+"""
+
+from __future__ import annotations
+
+from sellthrough.schema import (
+    DIMENSIONS, DIRECT_SHEETS, DISCOUNTS, GROUP_DIMENSIONS, KEYS, KNOWN_SHEETS, MEASURES,
+    SALES,
+)
+
+
+def clean_sql(expr: str) -> str:
+    """DuckDB form of the text cleaning.
+
+    DuckDB has no NFKD; ``strip_accents`` decomposes accented letters, and
+    the compatibility characters that occur in sheet text (masculine and
+    feminine ordinals, one half, trade mark, no-break space) are spelled out.
+    """
+    inner = expr
+    for old, new in (("º", "o"), ("ª", "a"), ("½", "12"), ("™", "TM")):
+        inner = f"replace({inner}, '{old}', '{new}')"
+    inner = f"replace({inner}, chr(160), ' ')"
+    return (
+        f"regexp_replace(strip_accents({inner}), "
+        r"'[^A-Za-z0-9\t\n\x0b\f\r\x1c-\x1f ]', '', 'g')"
+    )
+
+
+def token_sql(expr: str) -> str:
+    return f"coalesce({clean_sql(expr)}, 'nan')"
+
+
+def zero_sql(expr: str) -> str:
+    return f"coalesce(CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END, 0.0)"
+
+
+def sheet_list(names) -> str:
+    return ", ".join(f"'{n}'" for n in names)
+
+
+def cols(names, prefix: str = "") -> str:
+    return ", ".join(f"{prefix}{n}" for n in names)
+
+
+def using(names) -> str:
+    return f"USING ({cols(names)})"
+
+
+_CLEANED = ",\n    ".join(f"{token_sql(d)} AS {d}" for d in DIMENSIONS)
+_ZEROED = ",\n    ".join(
+    (f"CASE WHEN SHEET = 'AC - Calle' THEN 0.0 ELSE {zero_sql(m)} END AS {m}"
+     if m in DISCOUNTS else f"{zero_sql(m)} AS {m}")
+    for m in MEASURES
+)
+
+
+def _remapped(d: str) -> str:
+    alias = {"COD_CLIENTE": "rc", "NOM_CLIENTE": "rn", "NIF": "rf"}.get(d)
+    if d == "TIPOLOGIA":
+        return "CASE WHEN s.SHEET = 'AC - Compras' THEN NULL ELSE s.TIPOLOGIA END AS TIPOLOGIA"
+    if alias:
+        return (f"CASE WHEN s.SHEET = 'AC - Compras' THEN coalesce({alias}.new_value, s.{d}) "
+                f"ELSE s.{d} END AS {d}")
+    return f"s.{d}"
+
+
+# CTE ``std0``: cleaned, zero-filled and tagged rows of the known sheets.
+CLEANED_CTE = f"""
+std0 AS (
+  SELECT SOURCE_ID, SHEET,
+    {_CLEANED},
+    {_ZEROED},
+    CASE WHEN SHEET IN ({sheet_list(DIRECT_SHEETS)}) THEN 'Compañia'
+         WHEN SHEET = 'AC - Compras' THEN 'Compra' ELSE 'Calle' END AS TIPO_VENTA
+  FROM sheet_rows WHERE SHEET IN ({sheet_list(KNOWN_SHEETS)})
+)"""
+
+# CTEs ``std0`` and ``std`` (standardised rows: purchases remapped, no typology).
+STANDARD_CTES = CLEANED_CTE + f""",
+std AS (
+  SELECT s.SOURCE_ID, s.SHEET, {", ".join(_remapped(d) for d in DIMENSIONS)},
+    {cols(MEASURES, "s.")}, s.TIPO_VENTA
+  FROM std0 s
+  LEFT JOIN value_remaps rc ON rc.column_name = 'COD_CLIENTE' AND rc.old_value = s.COD_CLIENTE
+  LEFT JOIN value_remaps rn ON rn.column_name = 'NOM_CLIENTE' AND rn.old_value = s.NOM_CLIENTE
+  LEFT JOIN value_remaps rf ON rf.column_name = 'NIF' AND rf.old_value = s.NIF
+)"""
+
+GROUP_COLUMNS_SQL = cols(("SOURCE_ID",) + GROUP_DIMENSIONS + ("TIPO_VENTA",))
+
+# CTEs ``groups`` (purchase groups), ``street``, ``pairs``, ``ptot`` and ``alloc``
+# (allocated rows, the total taken over the joined pairs as aggregate plus join).
+ALLOCATION_CTES = STANDARD_CTES + f""",
+groups AS (
+  SELECT {GROUP_COLUMNS_SQL}, {", ".join(f"sum({m}) AS {m}" for m in MEASURES)}
+  FROM std WHERE SHEET = 'AC - Compras' GROUP BY ALL
+),
+street AS (SELECT * FROM std WHERE SHEET = 'AC - Calle'),
+pairs AS (
+  SELECT g.*, st.TIPOLOGIA AS TIPOLOGIA, {", ".join(f"st.{m} AS s_{m}" for m in SALES)}
+  FROM street st JOIN groups g {using(KEYS)}
+),
+ptot AS (
+  SELECT {cols(KEYS)}, {", ".join(f"sum(s_{m}) AS t_{m}" for m in SALES)}
+  FROM pairs GROUP BY ALL
+),
+alloc AS (
+  SELECT SOURCE_ID, OFICINA_VENTAS, TIPOLOGIA, {cols(GROUP_DIMENSIONS[1:])}, TIPO_VENTA,
+    {", ".join(f"(CASE WHEN t_{m} <> 0 THEN s_{m} / t_{m} ELSE 0.0 END) * {m} + 0.0 AS {m}" for m in SALES)}
+  FROM pairs JOIN ptot {using(KEYS)}
+),
+lookup AS (
+  SELECT {token_sql("TIPOLOGIA")} AS TIPOLOGIA, {token_sql("CANAL")} AS CANAL,
+    {token_sql("SUB_CANAL")} AS SUB_CANAL
+  FROM typology_channels
+)"""
