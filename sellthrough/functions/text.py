@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sellthrough.functions.shipping import ship_by_value
 from sellthrough.schema import NULL_TOKEN
@@ -45,7 +46,7 @@ def _clean_series(values: pd.Series) -> pd.Series:
     return pd.Series(cleaned[codes], index=values.index, dtype=object)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def clean_text_udf(values: pd.Series) -> pd.Series:
     return _clean_series(values)
 
@@ -60,13 +61,26 @@ def clean_or_token(col: Column | str) -> Column:
     return F.coalesce(clean(col), F.lit(NULL_TOKEN))
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python evaluation at least one partition per core.
+
+    A large input already arrives in many partitions and is left as it is; a
+    single small file (one Parquet row group reads as one partition) is
+    spread round-robin so the cleaning UDF does not run on one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def clean_text_columns(df: DataFrame, columns) -> DataFrame:
     """Clean the given text columns in place; null becomes ``'nan'``.
 
     All columns go through one Python evaluation node, so each row crosses
     the JVM/Python boundary once however many columns are cleaned.
     """
-    return df.withColumns({c: clean_or_token(c) for c in columns})
+    return spread_for_python(df).withColumns({c: clean_or_token(c) for c in columns})
 
 
 def distinct_cleaned_values(rows: DataFrame, columns) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.functions.arith import zero_filled
-from sellthrough.functions.text import clean_or_token
+from sellthrough.functions.text import clean_or_token, spread_for_python
 from sellthrough.operators.small import bounded_broadcast
 from sellthrough.schema import (
     DIMENSIONS, DIRECT_SHEETS, DISCOUNTS, KNOWN_SHEETS, MEASURES, REMAPPED_COLUMNS,
@@ -67,7 +67,7 @@ def sale_type(sheet: Column) -> Column:
 
 def clean_sheet_rows(rows: DataFrame) -> DataFrame:
     """Clean the 18 dimensions (null -> 'nan'); other columns are unchanged."""
-    return rows.select(
+    return spread_for_python(rows).select(
         F.col(SOURCE_ID), F.col(SHEET),
         *[clean_or_token(c).alias(c) for c in DIMENSIONS],
         *[F.col(m) for m in MEASURES],

@@ -17,7 +17,7 @@ from sellthrough.operators import rollup as rollup_ops
 from sellthrough.operators import standardize as std_ops
 from sellthrough.plans import load as load_plan
 from sellthrough.plans.sqlref import (
-    ALLOCATION_CTES, CLEANED_CTE, GROUP_COLUMNS_SQL, STANDARD_CTES, clean_sql, cols, token_sql, using,
+    ALLOCATION_CTES, CLEANED_CTE, GROUP_COLUMNS_SQL, STANDARD_CTES, clean_sql, cols, token_sql, using, weighted_ctes,
 )
 from sellthrough.schema import (
     DIMENSIONS, FACT_COLUMNS, GROUP_DIMENSIONS, KEYS, MEASURES, SALES, SHEET_COLUMNS,
@@ -208,22 +208,8 @@ def weighted_purchases(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-WEIGHTED_PURCHASES_ROWS_CTES = ALLOCATION_CTES + f""",
-wrows AS (
-  SELECT * EXCLUDE (TIPO_VENTA, {cols(SALES)}), TIPO_VENTA, {cols(SALES)},
-    0.0 AS PPTO_DCTOS, 0.0 AS DCTOS_ACT FROM alloc
-  UNION ALL BY NAME
-  SELECT {GROUP_COLUMNS_SQL}, 'Agente Comercial' AS TIPOLOGIA,
-    {", ".join(f"0.0 AS {m}" for m in SALES)}, PPTO_DCTOS, DCTOS_ACT FROM groups
-),
-weighted AS (
-  SELECT w.*, l.CANAL, l.SUB_CANAL, 'Tradicional' AS CANAL_DCTOS,
-    'Agente Comercial' AS SUB_CANAL_DCTOS, w.TIPOLOGIA AS TIPOLOGIA_DCTOS
-  FROM wrows w LEFT JOIN lookup l ON w.TIPOLOGIA = l.TIPOLOGIA
-)"""
-
 WEIGHTED_PURCHASES_SQL = f"""
-WITH {WEIGHTED_PURCHASES_ROWS_CTES}
+WITH {weighted_ctes()}
 SELECT {cols(FACT_COLUMNS)} FROM weighted
 """
 

@@ -148,23 +148,27 @@ def build_fact(rows: DataFrame, typology_channels: DataFrame, value_remaps: Data
     return plan_load(rows, typology_channels, value_remaps).fact
 
 
-def report_left_out(load: Load) -> DataFrame:
-    """Log each left-out workbook with the sheet it misses; return them."""
-    for row in load.left_out.toLocalIterator():
-        log.warning("workbook %s left out: missing %s", row[SOURCE_ID], row["missing_sheet"])
-    return load.left_out
+def report_left_out(load: Load, path: str) -> DataFrame:
+    """Write the left-out workbooks (with the sheet they miss) to ``path``; log their count."""
+    load.left_out.write.mode("overwrite").parquet(path)
+    left_out = load.left_out.sparkSession.read.parquet(path)
+    n = left_out.count()
+    if n:
+        log.warning("%d workbook(s) left out for a missing agent sheet; see %s", n, path)
+    return left_out
 
 
 def load_fact_table(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataFrame,
                     target: str, work: str) -> DataFrame:
     """Load a batch of sheet rows and append it to the fact table at ``target``.
 
-    ``work`` is a fresh folder for staging.  Loading the same input twice into
-    one target appends it twice.  Returns the left-out workbooks.
+    ``work`` is a fresh folder for staging and the left-out report.  Loading
+    the same input twice into one target appends it twice.  Returns the
+    left-out workbooks.
     """
     load = plan_load(rows, typology_channels, value_remaps, staging=f"{work}/standard")
     store.append_fact(load.fact, target)
-    return report_left_out(load)
+    return report_left_out(load, f"{work}/left_out")
 
 
 def reload_fact_table(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataFrame,
@@ -176,4 +180,4 @@ def reload_fact_table(rows: DataFrame, typology_channels: DataFrame, value_remap
     """
     load = plan_load(rows, typology_channels, value_remaps, staging=f"{work}/standard")
     store.replace_fact_workbooks(load.fact, target)
-    return report_left_out(load)
+    return report_left_out(load, f"{work}/left_out")

@@ -9,7 +9,7 @@ the standardised sheet rows.
 from __future__ import annotations
 
 from sellthrough.schema import (
-    DIMENSIONS, DIRECT_SHEETS, DISCOUNTS, GROUP_DIMENSIONS, KEYS, KNOWN_SHEETS, MEASURES,
+    FACT_COLUMNS, DIMENSIONS, DIRECT_SHEETS, DISCOUNTS, GROUP_DIMENSIONS, KEYS, KNOWN_SHEETS, MEASURES,
     SALES,
 )
 
@@ -70,18 +70,19 @@ def _remapped(d: str) -> str:
 
 
 # CTE ``std0``: cleaned, zero-filled and tagged rows of the known sheets.
-CLEANED_CTE = f"""
+_CLEANED_TEMPLATE = f"""
 std0 AS (
   SELECT SOURCE_ID, SHEET,
     {_CLEANED},
     {_ZEROED},
     CASE WHEN SHEET IN ({sheet_list(DIRECT_SHEETS)}) THEN 'Compañia'
          WHEN SHEET = 'AC - Compras' THEN 'Compra' ELSE 'Calle' END AS TIPO_VENTA
-  FROM sheet_rows WHERE SHEET IN ({sheet_list(KNOWN_SHEETS)})
+  FROM {{source}} WHERE SHEET IN ({sheet_list(KNOWN_SHEETS)})
 )"""
+CLEANED_CTE = _CLEANED_TEMPLATE.format(source="sheet_rows")
 
 # CTEs ``std0`` and ``std`` (standardised rows: purchases remapped, no typology).
-STANDARD_CTES = CLEANED_CTE + f""",
+_STD_TAIL = f""",
 std AS (
   SELECT s.SOURCE_ID, s.SHEET, {", ".join(_remapped(d) for d in DIMENSIONS)},
     {cols(MEASURES, "s.")}, s.TIPO_VENTA
@@ -91,11 +92,18 @@ std AS (
   LEFT JOIN value_remaps rf ON rf.column_name = 'NIF' AND rf.old_value = s.NIF
 )"""
 
+
+def standard_ctes(source: str = "sheet_rows") -> str:
+    return _CLEANED_TEMPLATE.format(source=source) + _STD_TAIL
+
+
+STANDARD_CTES = standard_ctes()
+
 GROUP_COLUMNS_SQL = cols(("SOURCE_ID",) + GROUP_DIMENSIONS + ("TIPO_VENTA",))
 
 # CTEs ``groups`` (purchase groups), ``street``, ``pairs``, ``ptot`` and ``alloc``
 # (allocated rows, the total taken over the joined pairs as aggregate plus join).
-ALLOCATION_CTES = STANDARD_CTES + f""",
+_ALLOCATION_TAIL = f""",
 groups AS (
   SELECT {GROUP_COLUMNS_SQL}, {", ".join(f"sum({m}) AS {m}" for m in MEASURES)}
   FROM std WHERE SHEET = 'AC - Compras' GROUP BY ALL
@@ -119,3 +127,59 @@ lookup AS (
     {token_sql("SUB_CANAL")} AS SUB_CANAL
   FROM typology_channels
 )"""
+
+
+def allocation_ctes(source: str = "sheet_rows") -> str:
+    return standard_ctes(source) + _ALLOCATION_TAIL
+
+
+ALLOCATION_CTES = allocation_ctes()
+
+# Workbooks having both agent sheets, and their rows.
+LOADABLE_CTES = """
+ok AS (
+  SELECT SOURCE_ID FROM sheet_rows GROUP BY SOURCE_ID
+  HAVING count(*) FILTER (WHERE SHEET = 'AC - Compras') > 0
+     AND count(*) FILTER (WHERE SHEET = 'AC - Calle') > 0
+),
+loadable AS (SELECT * FROM sheet_rows WHERE SOURCE_ID IN (SELECT SOURCE_ID FROM ok))"""
+
+
+def weighted_ctes(source: str = "sheet_rows") -> str:
+    """Allocation CTEs plus ``wrows`` and ``weighted`` (purchase fact rows, with ``fam``)."""
+    return allocation_ctes(source) + f""",
+wrows AS (
+  SELECT * EXCLUDE (TIPO_VENTA, {cols(SALES)}), TIPO_VENTA, {cols(SALES)},
+    0.0 AS PPTO_DCTOS, 0.0 AS DCTOS_ACT, 'allocated' AS fam FROM alloc
+  UNION ALL BY NAME
+  SELECT {GROUP_COLUMNS_SQL}, 'Agente Comercial' AS TIPOLOGIA,
+    {", ".join(f"0.0 AS {m}" for m in SALES)}, PPTO_DCTOS, DCTOS_ACT, 'discount' AS fam
+  FROM groups
+),
+weighted AS (
+  SELECT w.*, l.CANAL, l.SUB_CANAL, 'Tradicional' AS CANAL_DCTOS,
+    'Agente Comercial' AS SUB_CANAL_DCTOS, w.TIPOLOGIA AS TIPOLOGIA_DCTOS
+  FROM wrows w LEFT JOIN lookup l ON w.TIPOLOGIA = l.TIPOLOGIA
+)"""
+
+
+def fact_ctes(source: str = "loadable", prefix: str = LOADABLE_CTES) -> str:
+    """CTEs ending in ``fact``: every fact row with its row family ``fam``."""
+    fact_cols = cols(FACT_COLUMNS)
+    return prefix + "," + weighted_ctes(source) + f""",
+company AS (
+  SELECT s.*, l.CANAL, l.SUB_CANAL, l.CANAL AS CANAL_DCTOS,
+    CASE WHEN s.SHEET = 'GC' THEN s.FORMATO ELSE l.SUB_CANAL END AS SUB_CANAL_DCTOS,
+    s.TIPOLOGIA AS TIPOLOGIA_DCTOS,
+    CASE WHEN s.SHEET = 'AC - Calle' THEN 'street' ELSE 'direct' END AS fam
+  FROM std s LEFT JOIN lookup l ON s.TIPOLOGIA = l.TIPOLOGIA
+  WHERE s.SHEET <> 'AC - Compras'
+),
+fact AS (
+  SELECT {fact_cols}, fam FROM company
+  UNION ALL
+  SELECT {fact_cols}, fam FROM weighted
+)"""
+
+
+FACT_CTES = fact_ctes()

@@ -8,6 +8,7 @@ replaced and every other workbook stays untouched.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,11 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; give it its own folder.
+        root = tempfile.mkdtemp(prefix="sellthrough-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
