@@ -30,7 +30,7 @@ def enrich_lookup(df: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def lookup_duplicates(lookup: DataFrame, typology_channels: DataFrame) -> DataFrame:
+def lookup_duplicates(typology_channels: DataFrame) -> DataFrame:
     """Cleaned typologies that occur in two or more lookup rows."""
     raw = typology_channels.select(
         clean_or_token("TIPOLOGIA").alias("TIPOLOGIA"), F.col("TIPOLOGIA").alias("raw")
