@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sellthrough.operators import audits as ops
+from sellthrough.operators import impute as impute_ops
 from sellthrough.operators import lookup as lookup_ops
 from sellthrough.plans.allocation import standardized
 from sellthrough.plans.sqlref import (
@@ -268,3 +269,8 @@ SELECT column_name, old_value, CASE WHEN state = 'done' THEN cur END AS final,
   CAST(hops AS INTEGER) AS hops, state = 'cycle' AS cycle
 FROM walk WHERE state <> 'active'
 """
+
+
+def impute_unmatched_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated outlet-type split of purchases with no street counterpart."""
+    return impute_ops.impute_unmatched_allocation(standardized(spark, folder))
