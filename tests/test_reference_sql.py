@@ -1,0 +1,49 @@
+"""Every job with a reference SQL statement returns the rows DuckDB computes from it."""
+
+import pytest
+
+import oracle
+from sellthrough.plans import allocation, audits, cells, fact, incremental, reports
+
+JOBS = [
+    (allocation, "clean_text"), (allocation, "clean_text_columns"),
+    (allocation, "standardize_sheets"), (allocation, "remap_customers"),
+    (allocation, "scan_lookup"), (allocation, "enrich_lookup"), (allocation, "rollup_sales"),
+    (allocation, "rollup_discounts"), (allocation, "street_totals"),
+    (allocation, "street_purchase_pairs"), (allocation, "street_shares"),
+    (allocation, "allocate_proportional"), (allocation, "allocated_by_typology"),
+    (allocation, "weighted_purchases"), (allocation, "weighted_purchases_summed"),
+    (fact, "load_fact_table"), (fact, "reload_workbooks_idempotent"),
+    (fact, "raw_purchase_totals"), (fact, "stored_purchase_totals"),
+    (fact, "reconcile_purchases"), (fact, "run_load_then_reconcile"),
+    (fact, "reconcile_by_workbook"), (fact, "load_summary"),
+    (reports, "sales_by_channel"), (reports, "budget_attainment_by_office_month"),
+    (reports, "growth_vs_prior_year_by_brand"), (reports, "discounts_by_channel"),
+    (reports, "top_agents_by_purchase"), (reports, "typology_mix_by_agent"),
+    (reports, "sales_by_period"), (reports, "sell_in_vs_sell_out_by_agent"),
+    (reports, "price_per_kg_by_typology"), (reports, "customer_count_by_channel"),
+    (reports, "unmapped_typologies"),
+    (audits, "duplicate_lines"), (audits, "duplicate_workbooks"),
+    (audits, "workbook_sheet_inventory"), (audits, "hierarchy_code_conflicts"),
+    (audits, "customer_identity_conflicts"), (audits, "late_arrivals"),
+    (audits, "empty_after_cleaning"), (audits, "month_number"), (audits, "lookup_duplicates"),
+    (audits, "unmatched_purchases"), (audits, "zero_weight_keys"), (audits, "multi_group_keys"),
+    (audits, "orphan_street_sales"), (audits, "allocation_gap_breakdown"),
+    (audits, "remap_rule_usage"), (audits, "remap_chains"),
+    (cells, "rename_columns"), (cells, "cast_columns"), (cells, "quarantine_bad_cells"),
+    (cells, "header_mismatches"), (cells, "ingest_workbook_cells"),
+    (cells, "scan_named_sheet"), (cells, "load_fact_from_cells"),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
+def test_job_matches_reference_sql(spark, data_root, scale, module, name):
+    folder = f"{data_root}/{scale}"
+    df = getattr(module, name)(spark, folder)
+    oracle.assert_same(df, folder, getattr(module, f"{name.upper()}_SQL"))
+
+
+def test_scan_folder(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    oracle.assert_same(incremental.scan_folder_job(spark, folder), folder, incremental.SCAN_FOLDER_SQL)
