@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.operators.rollup import purchase_groups, street_rows
+from sellthrough.operators.rollup import GROUP_COLUMNS, purchase_groups, street_rows
 from sellthrough.schema import KEYS, SALES, SOURCE_ID
 
 PRODUCT_LEVEL = (SOURCE_ID, "OFICINA_VENTAS", "COD_CLIENTE", "SECTOR", "CATEGORIA",
@@ -35,11 +35,15 @@ def _mix(street: DataFrame, level, basis: str) -> DataFrame:
 
 
 def impute_unmatched_allocation(standard: DataFrame) -> DataFrame:
-    """One row per (unmatched purchase group, estimated typology) with imputed sales."""
+    """One row per (unmatched purchase group, estimated typology) with imputed sales.
+
+    A purchase group is identified by all its columns (every dimension but
+    the typology), as in the allocation.
+    """
     groups = purchase_groups(standard)
     street = street_rows(standard)
     unmatched = groups.join(street.select(*KEYS).distinct(), list(KEYS), "left_anti").select(
-        *KEYS, "NOM_CLIENTE", *SALES
+        *GROUP_COLUMNS, *SALES
     )
     product_mix = _mix(street, PRODUCT_LEVEL, "agent_product")
     agent_mix = _mix(street, AGENT_LEVEL, "agent")
@@ -55,6 +59,6 @@ def impute_unmatched_allocation(standard: DataFrame) -> DataFrame:
     )
     est = by_product.unionByName(by_agent).unionByName(none)
     return est.select(
-        *KEYS, "NOM_CLIENTE", "TIPOLOGIA", "basis", "share",
+        *GROUP_COLUMNS, "TIPOLOGIA", "basis", "share",
         *[(F.coalesce(F.col("share"), F.lit(1.0)) * F.col(m) + F.lit(0.0)).alias(m) for m in SALES],
     )
