@@ -64,12 +64,14 @@ def clean_or_token(col: Column | str) -> Column:
 def spread_for_python(df: DataFrame) -> DataFrame:
     """Give a Python evaluation at least one partition per core.
 
-    A large input already arrives in many partitions and is left as it is; a
-    single small file (one Parquet row group reads as one partition) is
-    spread round-robin so the cleaning UDF does not run on one core.
+    A large input arrives in many files and partitions and is left as it is.
+    An input read from fewer files than there are cores (a single small file
+    with one Parquet row group reads as one partition) is spread round-robin,
+    so the cleaning UDF does not run on one core.  The file count comes from
+    the plan's file listing; no job runs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 

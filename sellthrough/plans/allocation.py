@@ -22,12 +22,22 @@ from sellthrough.plans.sqlref import (
 from sellthrough.schema import (
     DIMENSIONS, FACT_COLUMNS, GROUP_DIMENSIONS, KEYS, MEASURES, SALES, SHEET_COLUMNS,
 )
+from sellthrough.sinks import store
 from sellthrough.sources.tables import Inputs
 
 
-def standardized(spark: SparkSession, folder: str) -> DataFrame:
+def standardized(spark: SparkSession, folder: str, staged: bool = False) -> DataFrame:
+    """Standardised rows of the folder's sheets.
+
+    Jobs that read them in several branches (street totals and street rows,
+    purchase groups twice) take them ``staged``: written once to a fresh work
+    folder and read back, so the text is cleaned once.
+    """
     inp = Inputs(spark, folder)
-    return std_ops.standardize_sheets(inp.sheet_rows, inp.value_remaps)
+    standard = std_ops.standardize_sheets(inp.sheet_rows, inp.value_remaps)
+    if staged:
+        standard = store.stage(standard, f"{store.fresh_folder(spark, 'work')}/standard")
+    return standard
 
 
 def _groups(standard: DataFrame) -> DataFrame:

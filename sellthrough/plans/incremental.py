@@ -82,7 +82,7 @@ def load_new_files(rows: DataFrame, workbook_files: DataFrame, typology_channels
         batch_rows = rows.join(batch_ids, SOURCE_ID, "left_semi")
         tag = f"{work}/{day.isoformat()}"
         loaded = load_plan.plan_load(batch_rows, typology_channels, value_remaps,
-                                     staging=f"{tag}/standard")
+                                     staging=tag)
         store.replace_fact_workbooks(loaded.fact, target)
         present = batch_rows.select(F.col(SOURCE_ID).alias("source_id")).distinct()
         left_out = loaded.left_out.select(F.col(SOURCE_ID).alias("source_id"), F.lit(True).alias("__lo"))

@@ -84,14 +84,15 @@ def left_out_workbooks(rows: DataFrame) -> DataFrame:
     )
 
 
-def loadable_rows(rows: DataFrame) -> DataFrame:
+def loadable_rows(rows: DataFrame, left_out: DataFrame | None = None) -> DataFrame:
     """Rows of workbooks that have both agent sheets.
 
     The left-out set is one row per workbook and usually empty or tiny; the
     anti join lets AQE broadcast it at runtime, and otherwise splits a
     skewed workbook on the sheet-row side.
     """
-    return rows.join(left_out_workbooks(rows).select(SOURCE_ID), SOURCE_ID, "left_anti")
+    left_out = left_out_workbooks(rows) if left_out is None else left_out
+    return rows.join(left_out.select(SOURCE_ID), SOURCE_ID, "left_anti")
 
 
 def _hierarchy(df: DataFrame) -> DataFrame:
@@ -132,30 +133,33 @@ def plan_load(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataF
               staging: str | None = None) -> Load:
     """Plan the fact rows of a batch of sheet rows.
 
-    With ``staging`` set, the standardised rows are written there once and
-    every branch (direct, street, allocation, discounts) reads them back,
-    instead of cleaning the raw rows once per branch.
+    With ``staging`` set, the left-out workbooks and the standardised rows
+    are written there once and every branch (direct, street, allocation,
+    discounts, the left-out report) reads them back, instead of cleaning the
+    raw rows once per branch.
     """
-    standard = standardize_sheets(loadable_rows(rows), value_remaps)
+    left_out = left_out_workbooks(rows)
     if staging is not None:
-        standard = store.stage(standard, staging)
+        left_out = store.stage(left_out, f"{staging}/left_out")
+    standard = standardize_sheets(loadable_rows(rows, left_out), value_remaps)
+    if staging is not None:
+        standard = store.stage(standard, f"{staging}/standard")
     lookup = scan_lookup(typology_channels)
-    return Load(fact_rows_tagged(standard, lookup), left_out_workbooks(rows))
+    return Load(fact_rows_tagged(standard, lookup), left_out)
 
 
-def build_fact(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataFrame) -> DataFrame:
-    """The fact rows of a batch of sheet rows, as a lazy plan (nothing is written)."""
-    return plan_load(rows, typology_channels, value_remaps).fact
+def build_fact(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataFrame,
+               staging: str | None = None) -> DataFrame:
+    """The fact rows of a batch of sheet rows, without writing a fact table."""
+    return plan_load(rows, typology_channels, value_remaps, staging).fact
 
 
 def report_left_out(load: Load, path: str) -> DataFrame:
-    """Write the left-out workbooks (with the sheet they miss) to ``path``; log their count."""
-    load.left_out.write.mode("overwrite").parquet(path)
-    left_out = load.left_out.sparkSession.read.parquet(path)
-    n = left_out.count()
+    """Log how many workbooks were left out; the staged list at ``path`` names them and the sheet they miss."""
+    n = load.left_out.count()
     if n:
         log.warning("%d workbook(s) left out for a missing agent sheet; see %s", n, path)
-    return left_out
+    return load.left_out
 
 
 def load_fact_table(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataFrame,
@@ -166,7 +170,7 @@ def load_fact_table(rows: DataFrame, typology_channels: DataFrame, value_remaps:
     the same input twice into one target appends it twice.  Returns the
     left-out workbooks.
     """
-    load = plan_load(rows, typology_channels, value_remaps, staging=f"{work}/standard")
+    load = plan_load(rows, typology_channels, value_remaps, staging=work)
     store.append_fact(load.fact, target)
     return report_left_out(load, f"{work}/left_out")
 
@@ -178,6 +182,6 @@ def reload_fact_table(rows: DataFrame, typology_channels: DataFrame, value_remap
     Rows of workbooks not in the batch stay untouched; running it twice
     leaves one copy.
     """
-    load = plan_load(rows, typology_channels, value_remaps, staging=f"{work}/standard")
+    load = plan_load(rows, typology_channels, value_remaps, staging=work)
     store.replace_fact_workbooks(load.fact, target)
     return report_left_out(load, f"{work}/left_out")

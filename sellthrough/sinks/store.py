@@ -45,7 +45,16 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def _fact_writer(fact: DataFrame):
-    return fact.select(*FACT_COLUMNS).write.partitionBy(SOURCE_ID).format("parquet")
+    """Writer of the fact table, partitioned by workbook.
+
+    The rows are rebalanced by ``SOURCE_ID`` first: each workbook's rows
+    land in few, large files instead of one small file per task, and AQE
+    splits a workbook too large for one task.
+    """
+    return (
+        fact.select(*FACT_COLUMNS).hint("rebalance", SOURCE_ID)
+        .write.partitionBy(SOURCE_ID).format("parquet")
+    )
 
 
 def append_fact(fact: DataFrame, path: str) -> None:
