@@ -27,11 +27,32 @@ def known_sheets(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(SHEET).isin(*KNOWN_SHEETS))
 
 
+_rule_checks: dict[int, bool] = {}
+
+
 def remap_rules(value_remaps: DataFrame) -> DataFrame:
-    """Identity rules, one per (column_name, old_value); a null target keeps the value."""
-    return value_remaps.select("column_name", "old_value", "new_value").dropDuplicates(
-        ["column_name", "old_value"]
-    )
+    """Identity rules, one per (column_name, old_value); a null target keeps the value.
+
+    Uniqueness is checked once per rule table (the answer is remembered per
+    plan): exact copies of a rule are dropped, and two rules with the same
+    source but different targets are an error, since either choice would be
+    arbitrary.
+    """
+    rules = value_remaps.select("column_name", "old_value", "new_value")
+    key = rules.semanticHash()
+    if key not in _rule_checks:
+        per_source = rules.groupBy("column_name", "old_value").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_distinct(F.struct("new_value")).alias("targets"),
+        ).where(F.col("n") > 1)
+        conflict = per_source.where(F.col("targets") > 1).limit(1).collect()
+        if conflict:
+            c = conflict[0]
+            raise ValueError(
+                f"identity rules for {c['column_name']} {c['old_value']!r} have different targets"
+            )
+        _rule_checks[key] = per_source.limit(1).count() > 0
+    return rules.dropDuplicates(["column_name", "old_value"]) if _rule_checks[key] else rules
 
 
 def apply_remaps(df: DataFrame, value_remaps: DataFrame, columns=REMAPPED_COLUMNS,
