@@ -100,22 +100,28 @@ SELECT Variable, Total_Calculado, Total AS Total_Real FROM calc JOIN real USING
 """
 
 
-def run_load_then_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the input into a new fact table, then reconcile and write the report.
+def load_then_reconcile(spark: SparkSession, folder: str, target: str, report_path: str) -> DataFrame:
+    """Load the input into the fact table at ``target``, then reconcile and write the report.
 
-    The load is written before the reconciliation reads the stored table; the
-    report overwrites any earlier one and has a header row.
+    The load is written before the reconciliation reads the stored table.
+    The report overwrites any earlier one at ``report_path`` (CSV with a
+    header row, no row numbers).  Loading appends, so a second run on the
+    same target doubles ``Total_Calculado``.
     """
-    target = store.fresh_folder(spark, "fact")
     load_into(spark, folder, target)
     report = rec_ops.reconcile_purchases(
         store.read_fact(spark, target), Inputs(spark, folder).sheet_rows
     )
-    report_path = f"{target}_report"
     store.write_report(report, report_path)
     return spark.read.schema(report.schema).option("header", True).csv(report_path)
 
 
+def run_load_then_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every workbook into a new fact table, then reconcile purchases and write the report."""
+    target = store.fresh_folder(spark, "fact")
+    return load_then_reconcile(spark, folder, target, f"{target}_report")
+
+
 RUN_LOAD_THEN_RECONCILE_SQL = RECONCILE_PURCHASES_SQL
 
 

@@ -179,3 +179,17 @@ def test_incremental_rewrites_unrecorded_batch(spark, folder):
 def test_clean_text_brute_force(spark, folder):
     got = {r["value"]: r["cleaned"] for r in allocation.clean_text(spark, folder).collect()}
     assert got and all(clean_value(v) == c for v, c in got.items())
+
+
+def test_second_run_on_same_target_doubles_stored_totals(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    target = store.fresh_folder(spark, "fact")
+    report = f"{target}_report"
+    first = {r["Variable"]: (r["Total_Calculado"], r["Total_Real"])
+             for r in fact.load_then_reconcile(spark, folder, target, report).collect()}
+    second = {r["Variable"]: (r["Total_Calculado"], r["Total_Real"])
+              for r in fact.load_then_reconcile(spark, folder, target, report).collect()}
+    assert first.keys() == second.keys() and len(first) == 8
+    for v, (calc, real) in first.items():
+        assert math.isclose(second[v][0], 2 * calc, rel_tol=1e-9)
+        assert second[v][1] == real
