@@ -91,3 +91,19 @@ def reconcile_by_workbook(fact: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.select(SOURCE_ID, pairs).withColumn(
         "gap", F.col("Total_Real") - F.col("Total_Calculado")
     )
+
+
+# The stored purchase totals as one SQL statement over the fact table registered as a view.
+STORED_PURCHASE_TOTALS_VIEW_SQL = """
+SELECT SUM(PPTO_NETO_COP) AS PPTO_NETO_COP, SUM(VENTA_NETA_COP) AS VENTA_NETA_COP,
+       SUM(VENTA_NETA_KG) AS VENTA_NETA_KG, SUM(VENTA_NETA_ANT_COP) AS VENTA_NETA_ANT_COP,
+       SUM(VENTA_NETA_ANT_KG) AS VENTA_NETA_ANT_KG, SUM(PPTO_NETO_KG) AS PPTO_NETO_KG,
+       SUM(DCTOS_ACT) AS DCTOS_ACT, SUM(PPTO_DCTOS) AS PPTO_DCTOS
+FROM {view} WHERE TIPO_VENTA = 'Compra'
+"""
+
+
+def stored_purchase_totals_sql(fact: DataFrame, view: str = "fact_rows") -> DataFrame:
+    """Stored purchase totals through Spark SQL over the fact table as a temporary view."""
+    fact.createOrReplaceTempView(view)
+    return unpivot_totals(fact.sparkSession.sql(STORED_PURCHASE_TOTALS_VIEW_SQL.format(view=view)))
