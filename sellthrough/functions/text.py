@@ -3,17 +3,15 @@
 ``clean(x)`` applies Unicode NFKD decomposition and then drops every character
 that is not an ASCII letter, ASCII digit or ASCII whitespace (tab, LF, VT, FF,
 CR, the separators 0x1C-0x1F and space).  It does not trim, change case or
-collapse spaces.  Spark has no NFKD function, so the column form is an
-Arrow-batched pandas UDF that decomposes each distinct value of a batch once.
+collapse spaces.  Spark has no NFKD function, so the column form is an Arrow
+UDF: each batch is normalised and filtered by Arrow's C++ string kernels
+(``utf8_normalize`` and an RE2 replacement), with no Python object per value.
 """
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
-import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,30 +23,26 @@ ship_by_value(__name__)
 
 # Everything but ASCII letters, digits and the characters Python counts as ASCII whitespace.
 STRIP_PATTERN = r"[^A-Za-z0-9\t\n\x0b\x0c\r\x1c-\x1f ]"
-_STRIP = re.compile(STRIP_PATTERN)
 # Cleaned values made only of these characters carry no identity.
 BLANK_PATTERN = r"^[\t\n\x0b\x0c\r\x1c-\x1f ]*$"
 
 
+def clean_array(values: pa.Array) -> pa.Array:
+    """Clean an Arrow string array; nulls stay null."""
+    decomposed = pc.utf8_normalize(values, form="NFKD")
+    return pc.replace_substring_regex(decomposed, pattern=STRIP_PATTERN, replacement="")
+
+
 def clean_value(text: str | None) -> str | None:
     """Clean one Python string; ``None`` stays ``None``."""
     if text is None:
         return None
-    return _STRIP.sub("", unicodedata.normalize("NFKD", text))
-
-
-def _clean_series(values: pd.Series) -> pd.Series:
-    codes, uniques = pd.factorize(values, use_na_sentinel=True)
-    if len(uniques) == 0:
-        return pd.Series([None] * len(values), index=values.index, dtype=object)
-    cleaned = np.array([clean_value(u) for u in uniques] + [None], dtype=object)
-    # code -1 (missing) picks the trailing None
-    return pd.Series(cleaned[codes], index=values.index, dtype=object)
+    return clean_array(pa.array([text], type=pa.string()))[0].as_py()
 
 
-@F.pandas_udf(T.StringType())
-def clean_text_udf(values: pd.Series) -> pd.Series:
-    return _clean_series(values)
+@F.arrow_udf(T.StringType())
+def clean_text_udf(values: pa.Array) -> pa.Array:
+    return clean_array(values)
 
 
 def clean(col: Column | str) -> Column:
@@ -72,6 +66,7 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if len(df.inputFiles()) < cores:
+        # Round-robin keeps column pruning: later projections still reach the scan.
         return df.repartition(cores)
     return df
 

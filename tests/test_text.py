@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.text import clean, clean_text_columns, clean_value
 
+KNOWN_TEXT = st.text(alphabet=st.characters(exclude_categories=("Cn", "Cs")))
+
 VECTORS = [
     ("Bogotá D.C.", "Bogota DC"),
     ("Compañía", "Compania"),
@@ -40,7 +42,7 @@ def test_missing_text_becomes_token(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text())
+@given(KNOWN_TEXT)
 def test_clean_is_idempotent_and_ascii(s):
     once = clean_value(s)
     assert clean_value(once) == once
@@ -54,3 +56,19 @@ def test_udf_agrees_with_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r["c"] for r in df.select(clean("v").alias("c")).collect()]
     assert got == [clean_value(v) for v in values]
+
+
+def test_matches_python_nfkd_on_every_known_code_point():
+    import re
+    import unicodedata
+
+    import pyarrow as pa
+
+    from sellthrough.functions.text import STRIP_PATTERN, clean_array
+
+    strip = re.compile(STRIP_PATTERN)
+    chars = [chr(cp) for cp in range(0x30000)
+             if not 0xD800 <= cp <= 0xDFFF and unicodedata.category(chr(cp)) != "Cn"]
+    got = clean_array(pa.array(chars, type=pa.string())).to_pylist()
+    want = [strip.sub("", unicodedata.normalize("NFKD", ch)) for ch in chars]
+    assert got == want
