@@ -7,7 +7,7 @@ fingerprints instead of pairing workbooks row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.functions.arith import zero_filled
@@ -67,19 +67,26 @@ def workbook_fingerprints(rows: DataFrame) -> DataFrame:
 
 
 def duplicate_workbooks(rows: DataFrame) -> DataFrame:
-    """Workbooks whose content equals another's, with the smallest such other name."""
-    fp = workbook_fingerprints(rows)
-    w = Window.partitionBy("rows", "__h1", "__h2")
-    first = F.min(SOURCE_ID).over(w)
-    second = F.min(F.when(F.col(SOURCE_ID) != first, F.col(SOURCE_ID))).over(w)
-    return (
-        fp.withColumn("__n", F.count(F.lit(1)).over(w))
-        .where(F.col("__n") >= 2)
-        .select(
-            SOURCE_ID,
-            F.when(F.col(SOURCE_ID) == first, second).otherwise(first).alias("same_as"),
-            "rows",
-        )
+    """Workbooks whose content equals another's, with the smallest such other name.
+
+    Built from aggregates, not a window: a large group of identical
+    workbooks is reduced by partial aggregation to its two smallest names,
+    and joining them back lets AQE split the group over many tasks.
+    """
+    fp = workbook_fingerprints(rows).withColumn("__fp", F.struct("rows", "__h1", "__h2"))
+    stats = fp.groupBy("__fp").agg(
+        F.count(F.lit(1)).alias("__n"), F.min(SOURCE_ID).alias("__first")
+    ).where(F.col("__n") >= 2)
+    members = fp.join(stats, "__fp")
+    second = (
+        members.where(F.col(SOURCE_ID) != F.col("__first"))
+        .groupBy("__fp").agg(F.min(SOURCE_ID).alias("__second"))
+    )
+    return members.join(second, "__fp").select(
+        SOURCE_ID,
+        F.when(F.col(SOURCE_ID) == F.col("__first"), F.col("__second"))
+        .otherwise(F.col("__first")).alias("same_as"),
+        "rows",
     )
 
 
