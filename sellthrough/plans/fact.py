@@ -7,6 +7,8 @@ rows it wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +87,15 @@ STORED_PURCHASE_TOTALS_SQL = f"WITH {FACT_CTES}\n" + " UNION ALL ".join(
 )
 
 
+def stored_purchase_totals_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored purchase totals of a fresh load, read back through Spark SQL over a temporary view."""
+    view = f"fact_rows_{uuid.uuid4().hex[:8]}"
+    return rec_ops.stored_purchase_totals_sql(load_fact_table(spark, folder), view=view)
+
+
+STORED_PURCHASE_TOTALS_SQL_SQL = STORED_PURCHASE_TOTALS_SQL
+
+
 def reconcile_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Stored purchase totals of a fresh load against the raw purchase sheets."""
     return rec_ops.reconcile_purchases(load_fact_table(spark, folder), Inputs(spark, folder).sheet_rows)

@@ -21,7 +21,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their staging tables and outputs below it, never to a
-    machine-local folder.
+    machine-local folder.  Only a single-machine (``local``) session without
+    the setting gets a fresh temporary folder, set as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -30,10 +31,8 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
     if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; give it its own folder.
         root = tempfile.mkdtemp(prefix="sellthrough-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")

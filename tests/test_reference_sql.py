@@ -15,6 +15,7 @@ JOBS = [
     (allocation, "weighted_purchases"), (allocation, "weighted_purchases_summed"),
     (fact, "load_fact_table"), (fact, "reload_workbooks_idempotent"),
     (fact, "raw_purchase_totals"), (fact, "stored_purchase_totals"),
+    (fact, "stored_purchase_totals_sql"),
     (fact, "reconcile_purchases"), (fact, "run_load_then_reconcile"),
     (fact, "reconcile_by_workbook"), (fact, "load_summary"),
     (reports, "sales_by_channel"), (reports, "budget_attainment_by_office_month"),
