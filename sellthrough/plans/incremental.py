@@ -97,12 +97,13 @@ def load_new_files(rows: DataFrame, workbook_files: DataFrame, typology_channels
             )
         )
         status.write.mode("append").parquet(ledger)
-        empty = read_ledger(spark, ledger).where(
-            (F.col("arrival_day") == F.lit(day)) & (F.col("status") == "empty")
-        ).count()
-        if empty:
-            log.warning("%d listed file(s) of %s have no sheet rows; skipped", empty, day)
         run += 1
+    if run:
+        empty = read_ledger(spark, ledger).where(F.col("status") == "empty").select("source_id")
+        n = empty.count()
+        if n:
+            log.warning("%d listed file(s) have no sheet rows and were skipped; see the ledger at %s",
+                        n, ledger)
     return run
 
 
