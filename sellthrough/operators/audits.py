@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.functions.arith import zero_filled
 from sellthrough.functions.text import BLANK_PATTERN, clean, clean_or_token
 from sellthrough.operators.allocate import street_totals
 from sellthrough.operators.rollup import purchase_groups, street_rows
@@ -18,9 +17,9 @@ from sellthrough.operators.small import bounded_broadcast
 from sellthrough.operators.standardize import remap_rules
 from sellthrough.sinks import store
 from sellthrough.schema import (
-    DIMENSIONS, DIRECT_SHEETS, HIERARCHY_LEVELS, KEYS, KNOWN_SHEETS, MEASURES,
-    REMAPPED_COLUMNS, SALES, SHEET, SHEET_CHAINS, SHEET_COLUMNS, SHEET_DIGITAL, SHEET_DIRECT,
-    SHEET_PURCHASES, SHEET_STREET, SOURCE_ID,
+    DIMENSIONS, HIERARCHY_LEVELS, KEYS, KNOWN_SHEETS, REMAPPED_COLUMNS, SALES, SHEET,
+    SHEET_CHAINS, SHEET_COLUMNS, SHEET_DIGITAL, SHEET_DIRECT, SHEET_PURCHASES, SHEET_STREET,
+    SOURCE_ID,
 )
 
 

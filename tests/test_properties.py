@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from builders import golden_remaps, golden_rows, lookup, remaps, sheet_row, sheet_rows
+from builders import golden_remaps, golden_rows, remaps, sheet_row, sheet_rows
 from sellthrough.functions.text import clean_value
 from sellthrough.operators import audits, impute
 from sellthrough.operators.allocate import allocate_proportional, allocate_summed
