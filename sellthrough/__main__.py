@@ -1,6 +1,6 @@
 """Command line: load an input folder into a fact table, reconcile it, or run a report.
 
-    python -m sellthrough load INPUT TARGET [--replace]
+    python -m sellthrough load INPUT TARGET [--replace] [--sum-groups]
     python -m sellthrough reconcile INPUT TARGET REPORT
     python -m sellthrough workbooks WORKBOOKS LOOKUPS TARGET
 
@@ -26,6 +26,8 @@ def main(argv=None) -> None:
     load.add_argument("input")
     load.add_argument("target")
     load.add_argument("--replace", action="store_true", help="replace workbooks instead of appending")
+    load.add_argument("--sum-groups", action="store_true",
+                      help="purchase groups sharing a key add up instead of averaging")
     rec = sub.add_parser("reconcile", help="load, then reconcile purchases and write REPORT")
     rec.add_argument("input")
     rec.add_argument("target")
@@ -39,7 +41,8 @@ def main(argv=None) -> None:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = build_session()
     if args.command == "load":
-        fact.load_into(spark, args.input, args.target, replace=args.replace)
+        fact.load_into(spark, args.input, args.target, replace=args.replace,
+                       several_groups="sum" if args.sum_groups else "mean")
     elif args.command == "reconcile":
         fact.load_then_reconcile(spark, args.input, args.target, args.report).show(truncate=False)
     else:

@@ -81,16 +81,26 @@ def _weighted_street(standard: DataFrame, groups: DataFrame) -> DataFrame:
     return street.join(totals, list(KEYS)).join(counts, list(KEYS))
 
 
-def allocate_proportional(standard: DataFrame, groups: DataFrame) -> DataFrame:
+def allocate_proportional(standard: DataFrame, groups: DataFrame,
+                          several_groups: str = "mean") -> DataFrame:
     """One allocated row per (street row, purchase group) pair on equal ``KEYS``.
 
     ``TIPOLOGIA`` comes from the street row; the other dimensions and
     ``TIPO_VENTA`` from the purchase group.  Negative weights are kept.
+
+    ``several_groups`` decides what ``k > 1`` purchase groups on one key
+    allocate: ``"mean"`` (the default, dividing by ``k`` times the street
+    total) keeps the historical numbers; ``"sum"`` divides by the street
+    total alone, so the groups add up while every row keeps its own group's
+    attributes.
     """
+    if several_groups not in ("mean", "sum"):
+        raise ValueError(f"several_groups must be 'mean' or 'sum', not {several_groups!r}")
+    k = F.col("__k") if several_groups == "mean" else F.lit(1)
     street = _weighted_street(standard, groups).select(
         *KEYS, "TIPOLOGIA",
         *[F.col(m).alias(f"__s_{m}") for m in SALES],
-        *[(F.col("__k") * F.col(_total(m))).alias(f"__T_{m}") for m in SALES],
+        *[(k * F.col(_total(m))).alias(f"__T_{m}") for m in SALES],
     )
     joined = street.join(groups.drop(*DISCOUNTS), list(KEYS))
     return joined.select(

@@ -20,16 +20,18 @@ from sellthrough.sinks import store
 from sellthrough.sources.tables import Inputs
 
 
-def load_into(spark: SparkSession, folder: str, target: str, replace: bool = False) -> DataFrame:
+def load_into(spark: SparkSession, folder: str, target: str, replace: bool = False,
+              several_groups: str = "mean") -> DataFrame:
     """Load every workbook of ``folder`` into the fact table at ``target``.
 
     Appends, or with ``replace`` replaces each loaded workbook's earlier rows.
-    Returns the left-out workbooks.
+    ``several_groups="sum"`` makes purchase groups sharing a key add up
+    instead of averaging.  Returns the left-out workbooks.
     """
     inp = Inputs(spark, folder)
     work = store.fresh_folder(spark, "work")
     run = load_plan.reload_fact_table if replace else load_plan.load_fact_table
-    return run(inp.sheet_rows, inp.typology_channels, inp.value_remaps, target, work)
+    return run(inp.sheet_rows, inp.typology_channels, inp.value_remaps, target, work, several_groups)
 
 
 def load_fact_table(spark: SparkSession, folder: str) -> DataFrame:

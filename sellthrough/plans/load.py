@@ -38,10 +38,11 @@ FAMILY_DIRECT, FAMILY_STREET, FAMILY_ALLOCATED, FAMILY_DISCOUNT = (
     "direct", "street", "allocated", "discount")
 
 
-def weighted_purchases_tagged(standard: DataFrame, lookup: DataFrame) -> DataFrame:
+def weighted_purchases_tagged(standard: DataFrame, lookup: DataFrame,
+                              several_groups: str = "mean") -> DataFrame:
     """Allocated and discount rows with the channel hierarchy and a row-family tag."""
     groups = purchase_groups(standard)
-    allocated = allocate_proportional(standard, groups).select(
+    allocated = allocate_proportional(standard, groups, several_groups).select(
         "*", *[F.lit(0.0).alias(m) for m in DISCOUNTS], F.lit(FAMILY_ALLOCATED).alias(FAMILY)
     )
     discounts = rollup_discounts(groups).select(
@@ -57,11 +58,11 @@ def weighted_purchases_tagged(standard: DataFrame, lookup: DataFrame) -> DataFra
     })
 
 
-def weighted_purchases(standard: DataFrame, lookup: DataFrame) -> DataFrame:
+def weighted_purchases(standard: DataFrame, lookup: DataFrame, several_groups: str = "mean") -> DataFrame:
     """Allocate each agent's purchases over its street typologies, add discount rows
     and the channel hierarchy.  Purchases whose keys match no street row keep
     only their discount row."""
-    return weighted_purchases_tagged(standard, lookup).select(*FACT_COLUMNS)
+    return weighted_purchases_tagged(standard, lookup, several_groups).select(*FACT_COLUMNS)
 
 
 def sheet_inventory(rows: DataFrame) -> DataFrame:
@@ -105,14 +106,14 @@ def _hierarchy(df: DataFrame) -> DataFrame:
     })
 
 
-def fact_rows_tagged(standard: DataFrame, lookup: DataFrame) -> DataFrame:
+def fact_rows_tagged(standard: DataFrame, lookup: DataFrame, several_groups: str = "mean") -> DataFrame:
     """Every fact row of already standardised, loadable rows, with its row family."""
     sheet = F.col(SHEET)
     company = standard.where(sheet.isin(*DIRECT_SHEETS, SHEET_STREET))
     company = _hierarchy(enrich_lookup(company, lookup)).withColumn(
         FAMILY, F.when(sheet == SHEET_STREET, F.lit(FAMILY_STREET)).otherwise(F.lit(FAMILY_DIRECT))
     )
-    purchases = weighted_purchases_tagged(standard, lookup)
+    purchases = weighted_purchases_tagged(standard, lookup, several_groups)
     return company.select(*FACT_COLUMNS, FAMILY).unionByName(
         purchases.select(*FACT_COLUMNS, FAMILY)
     )
@@ -131,9 +132,10 @@ class Load:
 
 
 def plan_load(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataFrame,
-              staging: str | None = None) -> Load:
+              staging: str | None = None, several_groups: str = "mean") -> Load:
     """Plan the fact rows of a batch of sheet rows.
 
+    ``several_groups`` is passed to the allocation (``"mean"`` or ``"sum"``).
     With ``staging`` set, the left-out workbooks and the standardised rows
     are written there once and every branch (direct, street, allocation,
     discounts, the left-out report) reads them back, instead of cleaning the
@@ -151,7 +153,7 @@ def plan_load(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataF
     if staging is not None:
         standard = store.stage(standard, f"{staging}/standard")
     lookup = scan_lookup(typology_channels)
-    return Load(fact_rows_tagged(standard, lookup), left_out)
+    return Load(fact_rows_tagged(standard, lookup, several_groups), left_out)
 
 
 def build_fact(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataFrame,
@@ -169,25 +171,25 @@ def report_left_out(load: Load, path: str) -> DataFrame:
 
 
 def load_fact_table(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataFrame,
-                    target: str, work: str) -> DataFrame:
+                    target: str, work: str, several_groups: str = "mean") -> DataFrame:
     """Load a batch of sheet rows and append it to the fact table at ``target``.
 
     ``work`` is a fresh folder for staging and the left-out report.  Loading
     the same input twice into one target appends it twice.  Returns the
     left-out workbooks.
     """
-    load = plan_load(rows, typology_channels, value_remaps, staging=work)
+    load = plan_load(rows, typology_channels, value_remaps, staging=work, several_groups=several_groups)
     store.append_fact(load.fact, target)
     return report_left_out(load, f"{work}/left_out")
 
 
 def reload_fact_table(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataFrame,
-                      target: str, work: str) -> DataFrame:
+                    target: str, work: str, several_groups: str = "mean") -> DataFrame:
     """Load a batch so that each workbook in it replaces its earlier fact rows.
 
     Rows of workbooks not in the batch stay untouched; running it twice
     leaves one copy.
     """
-    load = plan_load(rows, typology_channels, value_remaps, staging=work)
+    load = plan_load(rows, typology_channels, value_remaps, staging=work, several_groups=several_groups)
     store.replace_fact_workbooks(load.fact, target)
     return report_left_out(load, f"{work}/left_out")

@@ -145,3 +145,15 @@ def test_duplicate_lookup_typologies_multiply_rows(spark):
 def test_fact_columns(golden):
     _, load = golden
     assert tuple(load.fact.columns) == FACT_COLUMNS
+
+
+def test_summing_several_groups_conserves_purchases(spark):
+    rows = golden_rows(spark)
+    load = load_plan.plan_load(rows, lookup(spark), golden_remaps(spark), several_groups="sum")
+    allocated = {(r["COD_CLIENTE"], r["NOM_CLIENTE"], r["TIPOLOGIA"]): r["VENTA_NETA_COP"]
+                 for r in load.tagged.where(F.col("ROW_FAMILY") == "allocated").collect()}
+    assert allocated[("300", "TRES SAS", "Tienda")] == 60.0
+    assert allocated[("300", "OTRO SAS", "Tienda")] == 40.0
+    assert allocated[("100", "UNO SAS", "Tienda")] == 150.0  # k = 1: unchanged
+    with pytest.raises(ValueError):
+        load_plan.plan_load(rows, lookup(spark), golden_remaps(spark), several_groups="max")
