@@ -16,7 +16,7 @@ from sellthrough.operators import lookup as lookup_ops
 from sellthrough.operators import rollup as rollup_ops
 from sellthrough.operators import standardize as std_ops
 from sellthrough.plans import load as load_plan
-from sellthrough.plans.sqlref import (
+from sellthrough.plans.expected_sql import (
     ALLOCATION_CTES, CLEANED_CTE, GROUP_COLUMNS_SQL, STANDARD_CTES, clean_sql, cols, token_sql, using, weighted_ctes,
 )
 from sellthrough.schema import (

@@ -8,7 +8,7 @@ from sellthrough.operators import audits as ops
 from sellthrough.operators import impute as impute_ops
 from sellthrough.operators import lookup as lookup_ops
 from sellthrough.plans.allocation import standardized
-from sellthrough.plans.sqlref import (
+from sellthrough.plans.expected_sql import (
     ALLOCATION_CTES, clean_sql, cols, token_sql, using,
 )
 from sellthrough.schema import DIMENSIONS, HIERARCHY_LEVELS, KEYS, SALES, SHEET_COLUMNS

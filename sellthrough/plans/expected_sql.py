@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL that tests run on DuckDB.
+"""Shared fragments of the expected-result SQL that tests run on DuckDB.
 
 Each job module states, next to its Spark job, a DuckDB query over the input
 tables (registered as views under their table names) that computes the same
@@ -9,8 +9,8 @@ the standardised sheet rows.
 from __future__ import annotations
 
 from sellthrough.schema import (
-    FACT_COLUMNS, DIMENSIONS, DIRECT_SHEETS, DISCOUNTS, GROUP_DIMENSIONS, KEYS, KNOWN_SHEETS, MEASURES,
-    SALES,
+    DIMENSIONS, DIRECT_SHEETS, DISCOUNTS, FACT_COLUMNS, GROUP_DIMENSIONS,
+    KEYS, KNOWN_SHEETS, MEASURES, SALES,
 )
 
 

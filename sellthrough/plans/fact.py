@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sellthrough.operators import reconcile as rec_ops
 from sellthrough.plans import load as load_plan
-from sellthrough.plans.sqlref import FACT_CTES, cols, zero_sql
+from sellthrough.plans.expected_sql import FACT_CTES, cols, zero_sql
 from sellthrough.schema import FACT_COLUMNS, REPORT_MEASURES, SOURCE_ID
 from sellthrough.sinks import store
 from sellthrough.sources.tables import Inputs

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sellthrough.operators import reports as ops
 from sellthrough.plans.allocation import standardized
 from sellthrough.plans.fact import planned_fact
-from sellthrough.plans.sqlref import ALLOCATION_CTES, FACT_CTES
+from sellthrough.plans.expected_sql import ALLOCATION_CTES, FACT_CTES
 from sellthrough.sources.tables import Inputs
 
 

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the rows DuckDB computes from it."""
+"""Every job with an expected-result SQL statement returns the rows DuckDB computes from it."""
 
 import pytest
 
@@ -39,7 +39,7 @@ JOBS = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
-def test_job_matches_reference_sql(spark, data_root, scale, module, name):
+def test_job_matches_expected_sql(spark, data_root, scale, module, name):
     folder = f"{data_root}/{scale}"
     df = getattr(module, name)(spark, folder)
     oracle.assert_same(df, folder, getattr(module, f"{name.upper()}_SQL"))
