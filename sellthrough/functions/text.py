@@ -64,7 +64,10 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     so the cleaning UDF does not run on one core.  The file count comes from
     the plan's file listing; no job runs.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect sessions have no SparkContext
+        cores = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
     if len(df.inputFiles()) < cores:
         # Round-robin keeps column pruning: later projections still reach the scan.
         return df.repartition(cores)

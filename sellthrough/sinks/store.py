@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from sellthrough.schema import FACT_COLUMNS, FACT_SCHEMA, SOURCE_ID
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return False
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -30,7 +37,7 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and _is_local(spark):
         root = tempfile.mkdtemp(prefix="sellthrough-")
         spark.sparkContext.setCheckpointDir(root)
     if not root:
