@@ -319,3 +319,25 @@ def remap_chains(value_remaps: DataFrame, max_steps: int | None = None) -> DataF
         F.col("hops").cast("int").alias("hops"),
         (F.col("state") == "cycle").alias("cycle"),
     )
+
+
+def agent_street_coverage(standard: DataFrame) -> DataFrame:
+    """Per workbook and agent: how much of its purchases found street rows, and was allocated.
+
+    ``purchases`` is the agent's purchase net sales, ``matched`` the part on
+    keys with street rows, ``allocated`` what the allocation places (``P / k``
+    per key with a non-zero street total), and ``coverage = matched /
+    purchases`` (null when purchases are 0).  Agents with low coverage report
+    their sell-out poorly.  One aggregation over per-key statistics.
+    """
+    stats = _key_stats(standard)
+    has = F.coalesce(F.col("has_street"), F.lit(False))
+    p, s = F.col("P_VENTA_NETA_COP"), F.col("S_VENTA_NETA_COP")
+    per_agent = stats.groupBy(SOURCE_ID, "COD_CLIENTE").agg(
+        F.sum(p).alias("purchases"),
+        F.sum(F.when(has, p).otherwise(0.0)).alias("matched"),
+        F.sum(F.when(has & (s != 0), p / F.col("k")).otherwise(0.0)).alias("allocated"),
+    )
+    return per_agent.withColumn(
+        "coverage", F.when(F.col("purchases") != 0, F.col("matched") / F.col("purchases"))
+    )

@@ -274,3 +274,20 @@ FROM walk WHERE state <> 'active'
 def impute_unmatched_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated outlet-type split of purchases with no street counterpart."""
     return impute_ops.impute_unmatched_allocation(standardized(spark, folder))
+
+
+def agent_street_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook and agent, the share of purchases whose keys found street rows."""
+    return ops.agent_street_coverage(standardized(spark, folder))
+
+
+AGENT_STREET_COVERAGE_SQL = f"""
+WITH {_KEY_STATS_CTES},
+a AS (
+  SELECT SOURCE_ID, COD_CLIENTE, sum(P_VENTA_NETA_COP) AS purchases,
+    sum(CASE WHEN has_street THEN P_VENTA_NETA_COP ELSE 0.0 END) AS matched,
+    sum(CASE WHEN has_street AND S_VENTA_NETA_COP <> 0 THEN P_VENTA_NETA_COP / k ELSE 0.0 END) AS allocated
+  FROM ks GROUP BY ALL
+)
+SELECT *, CASE WHEN purchases <> 0 THEN matched / purchases END AS coverage FROM a
+"""

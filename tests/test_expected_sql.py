@@ -30,7 +30,7 @@ JOBS = [
     (audits, "empty_after_cleaning"), (audits, "month_number"), (audits, "lookup_duplicates"),
     (audits, "unmatched_purchases"), (audits, "zero_weight_keys"), (audits, "multi_group_keys"),
     (audits, "orphan_street_sales"), (audits, "allocation_gap_breakdown"),
-    (audits, "remap_rule_usage"), (audits, "remap_chains"),
+    (audits, "remap_rule_usage"), (audits, "remap_chains"), (audits, "agent_street_coverage"),
     (cells, "rename_columns"), (cells, "cast_columns"), (cells, "quarantine_bad_cells"),
     (cells, "header_mismatches"), (cells, "ingest_workbook_cells"),
     (cells, "scan_named_sheet"), (cells, "load_fact_from_cells"),
