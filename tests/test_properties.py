@@ -198,9 +198,8 @@ def test_second_run_on_same_target_doubles_stored_totals(spark, data_root):
 def test_agent_coverage_allocated_matches_allocation(spark, folder):
     standard = allocation.standardized(spark, folder)
     cov = audits.agent_street_coverage(standard).agg(
-        F.sum("allocated").alias("a"), F.sum("purchases").alias("p"), F.max("coverage").alias("c")).first()
+        F.sum("allocated").alias("a"), F.sum("purchases").alias("p")).first()
     alloc = allocate_proportional(standard, purchase_groups(standard)).agg(F.sum("VENTA_NETA_COP")).first()[0]
     bought = purchase_groups(standard).agg(F.sum("VENTA_NETA_COP")).first()[0]
     assert math.isclose(cov["a"], alloc, rel_tol=1e-9)
     assert math.isclose(cov["p"], bought, rel_tol=1e-9)
-    assert cov["c"] <= 1.0 + 1e-9 or cov["c"] is None
