@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellthrough.llm import packing, quality, simhash, token_files
+from sellthrough.llm import backoff, digests, html_text, langid, packing, quality, repeats, simhash, token_files
 from sellthrough.llm.arrays import staged
 from sellthrough.sinks import store
 
@@ -50,3 +50,35 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     score = quality.fit_score(quality.labelled_statistics(statistics, labels))
     return statistics.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language; a third of the documents, by checksum, is not learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = _table(spark, folder, "documents")
+    trees = langid.train(docs.where(~held_out))
+    return langid.predict(docs, trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return html_text.main_texts(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def digest_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each document's digest recognises a half-edited copy and tells the next document apart."""
+    found = digests.edited_likeness(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
+                        "edited_fingerprint", "near_edited", "near_next")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the corpus's own bigram model predicts each document."""
+    return backoff.document_scores(_table(spark, folder, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without any 200-byte string that occurs twice."""
+    found = repeats.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.col("_bytes").alias("n_bytes"), F.col("_removed").alias("n_removed"),
+                        F.col("_spans").alias("n_spans"), F.sha2("_kept", 256).alias("kept_sha256"))
