@@ -132,8 +132,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` has a ``length`` of 1 to ``capacity`` in each row and any other columns.  Pieces of
     a sequence follow each other without gaps from offset 0.  Pieces of equal length are
-    interchangeable.  An empty table gives no rows.
+    interchangeable.  An empty table gives no rows.  Columns that already have one of the added names
+    are replaced.
     """
+    pieces = pieces.drop("sequence_id", "offset", "_part", "_rank", "_before")
     schema = pieces.schema
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.llm.arrays import slices, span_hashes, text_bytes, words
+from sellthrough.llm.arrays import slices, span_hashes, staged, text_bytes, words
 
 # Labelled documents that a model is fitted on at most.
 TRAINING_ROWS = 50_000
@@ -33,8 +33,8 @@ _KINDS[[9, 10, 11, 12, 13, 32]] = _SPACE
 _KINDS[[ord(c) for c in ".,;:?'\"-()"]] = _STOP
 _KINDS[128:] = _OTHER
 
-STATISTICS = ("length", "words", "upper", "digits", "spaces", "stops", "symbols", "other", "word_length",
-              "repeated", "packed")
+STATISTICS = tuple("stat_" + s for s in (
+    "length", "words", "upper", "digits", "spaces", "stops", "symbols", "other", "word_length", "repeated", "packed"))
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -42,8 +42,8 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``STATISTICS`` (doubles) of each whole text.
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """``docs`` with the ``STATISTICS`` (doubles) of each whole ``text``; columns of the same names are replaced.
 
     They are the logarithms of the byte and word counts; the shares of bytes that are A-Z, digits,
     white space, sentence punctuation, other ASCII signs and non-ASCII; the mean bytes of a word;
@@ -69,11 +69,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
                 np.bincount(row, again, len(size)) / np.maximum(n_words, 1),
                 np.array([len(zlib.compress(data[a:b], 1)) if b > a else 0 for a, b in zip(at[:-1].tolist(), at[1:].tolist())]) * share,
             ]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(v, pa.float64()) for v in found]],
-                                             ["doc_id", *STATISTICS])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(v, pa.float64()) for v in found]],
+                                             [*batch.schema.names, *STATISTICS])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        measure, "doc_id long, " + ", ".join(f"{s} double" for s in STATISTICS))
+    docs = docs.drop(*STATISTICS)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    return docs.mapInArrow(measure, fields + "".join(f", {s} double" for s in STATISTICS))
 
 
 def tree_rules(description: str) -> set[tuple[tuple[int, str, float], ...]]:
@@ -127,3 +128,15 @@ def labelled_statistics(statistics: DataFrame, labels: DataFrame) -> DataFrame:
     """``statistics`` with the ``label`` of ``labels(doc_id, label)``; the smallest where labels differ."""
     one = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
     return statistics.join(one, "doc_id")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` with a score of at least ``least``, learned from ``labels(doc_id, label)``.
+
+    Every row is judged by its text alone, empty and null texts too.
+    """
+    labelled = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    statistics = staged(with_statistics(labelled).drop("text"), "labelled-statistics")
+    score = fit_score(labelled_statistics(statistics, labels))
+    names = docs.columns
+    return with_statistics(docs).where(score >= least).select(*names)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellthrough.llm import backoff, digests, html_text, langid, packing, quality, repeats, simhash, token_files
+from sellthrough.llm import backoff, contamination, digests, html_text, langid, packing, quality, repeats, simhash, token_files
 from sellthrough.llm.arrays import staged
 from sellthrough.sinks import store
 
@@ -45,7 +45,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score; a fifth of the documents, by checksum, lends no labels."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    statistics = staged(quality.text_statistics(_table(spark, folder, "documents")), "text-statistics")
+    statistics = staged(quality.with_statistics(_table(spark, folder, "documents").select("doc_id", "text")).drop("text"), "text-statistics")
     labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label")).where(~held_out)
     score = quality.fit_score(quality.labelled_statistics(statistics, labels))
     return statistics.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
@@ -82,3 +82,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.col("_bytes").alias("n_bytes"), F.col("_removed").alias("n_removed"),
                         F.col("_spans").alias("n_spans"), F.sha2("_kept", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark passages occur in which documents."""
+    return contamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -179,7 +179,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fa
     covers it also starts elsewhere in the table, judged on the whole input; with ``keep_first``, if it
     also starts at an earlier place by ``doc_id``.  Strings never reach across rows.  Null texts are
     empty.  Rows that repeat id and text are copies of each other, but one document for ``keep_first``.
+    Columns that already have one of the added names are replaced.
     """
+    docs = docs.drop("_kept", "_bytes", "_removed", "_spans", "_id", "_key", "_found")
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     marked = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))).withColumn("_key", key)
     places = marked.select(F.col("_id").alias("id"), F.col("_key").alias("key"), F.col("text").cast("string").alias("text"))
@@ -209,3 +211,16 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fa
 
     return marked.join(spans.hint("shuffle_hash"), ["_id", "_key"], "left").select(*names, "_found").mapInArrow(
         apply, f"{fields}, _kept binary, _bytes long, _removed long, _spans long")
+
+
+def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with every repeated string of ``length`` bytes left only at its first place.
+
+    A character that a cut would split goes too.  Rows of which nothing is left are dropped; rows that
+    were empty before stay as they are.
+    """
+    kept = F.col("_kept").cast("string")
+    whole = F.when(F.is_valid_utf8(kept), kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
+    found = without_repeats(docs, length, keep_first=True)
+    cut = found.withColumn("text", F.when(F.col("_removed") > 0, whole).otherwise(F.col("text")))
+    return cut.where("_removed = 0 or text <> ''").select(*docs.columns)
