@@ -25,8 +25,8 @@ LEAST_COUNT = 2
 # Words below this share of all words are one unknown word, so that the vocabulary has at most
 # ``1 / LEAST_SHARE`` words whatever the size of the corpus.
 LEAST_SHARE = 4e-6
-BLOCK_BYTES = 12_000_000
-COUNTED_TOGETHER = 3_000_000
+BLOCK_BYTES = 5_000_000
+COUNTED_TOGETHER = 1_000_000
 
 
 def _count(values: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

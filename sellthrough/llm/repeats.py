@@ -54,7 +54,8 @@ def _runs(x: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.nd
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    # Anchors have small hashes by choice, so their high bits are no use before the multiplication.
+    return (hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:

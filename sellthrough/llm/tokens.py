@@ -31,6 +31,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.keeps_spaces = keeps_spaces
         self.known: dict[str, bytes] = {"": b""}
+        self.ends = {c: np.array(self.tokenizer.encode(c, add_special_tokens=False).ids, "<u4").tobytes() for c in ".,"}
 
     def pieces(self, text: str) -> list[str]:
         if not self.keeps_spaces:
@@ -43,12 +44,18 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [self.pieces(t or "") for t in texts]
-        new = list(set().union(*cut).difference(self.known))
+        new = set().union(*cut).difference(self.known)
+        # A full stop or comma behind a letter is a pre-token of its own, so the word may be known without it.
+        ended = [p for p in new if p[-1] in self.ends and p[:-1] in self.known and p[-2:-1].isalpha()]
+        for piece in ended:
+            self.known[piece] = self.known[piece[:-1]] + self.ends[piece[-1]]
+        added = new
+        new = list(new.difference(ended))
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
         encoded = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
         if len(self.known) > REMEMBERED:
-            for piece in new:
+            for piece in added:
                 del self.known[piece]
         return encoded
 
