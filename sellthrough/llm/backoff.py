@@ -25,7 +25,7 @@ LEAST_COUNT = 2
 # Words below this share of all words are one unknown word, so that the vocabulary has at most
 # ``1 / LEAST_SHARE`` words whatever the size of the corpus.
 LEAST_SHARE = 4e-6
-BLOCK_BYTES = 5_000_000
+BLOCK_BYTES = 4_000_000
 COUNTED_TOGETHER = 1_000_000
 
 
@@ -36,15 +36,23 @@ def _count(values: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.add.reduceat(n, first) if len(first) else n
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n``: how often each word, by its hash, occurs in ``docs(text)``."""
+def word_counts(docs: DataFrame, buckets: int) -> DataFrame:
+    """``word, n``: how often each word, by its hash, occurs in ``docs(text)``.
+
+    Words that cannot have ``LEAST_SHARE`` of all words, because they have less of those in their hash
+    partition, are left out; a row without a word has the number of all words of its partition.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
+        edges = np.array([k * 2**64 // buckets for k in range(buckets)], np.uint64)
 
         def total() -> pa.RecordBatch:
             keys, n = _count(*(np.concatenate(v) for v in zip(*held)))
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["word", "n"])
+            cuts = np.append(np.searchsorted(keys, edges), len(keys)).tolist()
+            parts = [(keys[a:b].tobytes(), n[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:])]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(buckets, dtype=np.int32)), *(pa.array(v, pa.binary()) for v in zip(*parts))], ["bucket", "words", "counts"])
 
         for batch in slices(batches):
             x, at = text_bytes(batch.column("text"))
@@ -58,8 +66,14 @@ def word_counts(docs: DataFrame) -> DataFrame:
         if held:
             yield total()
 
+    def merge(table: pa.Table) -> pa.Table:
+        keys, n = _count(*(np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("words", np.uint64), ("counts", np.int64))))
+        total = int(n.sum())
+        some = n >= LEAST_SHARE * total
+        return pa.table({"word": pa.array([None, *keys[some].view(np.int64).tolist()], pa.int64()), "n": np.append(total, n[some])})
+
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "bucket int, words binary, counts binary").groupBy("bucket").applyInArrow(merge, "word long, n long")
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -81,9 +95,10 @@ def document_scores(docs: DataFrame) -> DataFrame:
     repeat an id are scored one by one.
     """
     spark = docs.sparkSession
-    counts = staged(word_counts(docs), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    found = counts.where(F.col("n") >= max(1.0, total * LEAST_SHARE)).toPandas()
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = staged(word_counts(docs, buckets), "word-counts")
+    total = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
+    found = counts.where(F.col("word").isNotNull() & (F.col("n") >= max(1.0, total * LEAST_SHARE))).toPandas()
     known = found["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
     known, often = known[order], found["n"].to_numpy(np.int64)[order]
@@ -91,7 +106,6 @@ def document_scores(docs: DataFrame) -> DataFrame:
     # Numbers of words: the known ones, the unknown word, a document's start.
     often = np.append(often, [max(1, total - int(often.sum())), max(1, docs.count())])
     model = spark.sparkContext.broadcast((known, often))
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = model.value[0]

@@ -125,8 +125,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
             shared[order] = np.append(again[1:], False)[:len(order)]
             data = x.tobytes()
             pieces = [None if c else data[a:b] for c, a, b in zip(copied.tolist(), first.tolist(), end.tolist())]
+            # Runs that are settled need no comparison, and are spread evenly.
+            bucket = np.where(copied, np.arange(len(copied)) % buckets, (anchor % np.uint64(buckets)).astype(np.int64))
             yield pa.RecordBatch.from_arrays([
-                pa.array((anchor % np.uint64(buckets)).astype(np.int32)), pa.array(ids[row]), pa.array(keys[row]),
+                pa.array(bucket.astype(np.int32)), pa.array(ids[row]), pa.array(keys[row]),
                 pa.array(first - at[row]), pa.array(end - at[row]), pa.array(copied | shared), pa.array(pieces, pa.binary()),
             ], ["bucket", "id", "key", "start", "end", "copied", "piece"])
 
