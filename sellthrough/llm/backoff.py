@@ -76,13 +76,20 @@ def word_counts(docs: DataFrame, buckets: int) -> DataFrame:
     return texts.mapInArrow(count, "bucket int, words binary, counts binary").groupBy("bucket").applyInArrow(merge, "word long, n long")
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Integers with equal-ranked bytes side by side, which shuffles compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def _pack(values: np.ndarray, base: int = 0) -> bytes:
+    """A base and the integers on top of it, in as few bytes each as the largest needs, equal ranks side by side."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return base.to_bytes(8, "little") + bytes([width]) + planes.tobytes()
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+def _unpack(data: bytes) -> tuple[int, np.ndarray]:
+    if not data:
+        return 0, np.zeros(0, np.int64)
+    planes = np.frombuffer(data, np.uint8, offset=9).reshape(data[8], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :data[8]] = planes.T
+    return int.from_bytes(data[:8], "little"), values.view("<i8").ravel()
 
 
 def document_scores(docs: DataFrame) -> DataFrame:
@@ -130,7 +137,7 @@ def document_scores(docs: DataFrame) -> DataFrame:
             gram, owner, bucket = gram[order], owner[order], bucket[order]
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
             block = part << 32 | number
-            rows = [(block, k, _pack(np.diff(gram[a:b], prepend=0)), _pack(owner[a:b]), n_docs, None, None)
+            rows = [(block, k, _pack(np.diff(gram[a:b], prepend=gram[a]), int(gram[a])), _pack(owner[a:b]), n_docs, None, None)
                     for k, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
             # What is known of the documents themselves travels with a row of its own.
             rows.append((block, block % buckets, b"", b"", n_docs, batch.column("doc_id").to_pylist(), np.concatenate(sizes).tolist()))
@@ -144,13 +151,13 @@ def document_scores(docs: DataFrame) -> DataFrame:
     def score(table: pa.Table) -> pa.Table:
         often = model.value[1]
         rows = table.to_pylist()
-        grams = [np.cumsum(_unpack(r["grams"])) for r in rows]
+        grams = [base + np.cumsum(steps) for base, steps in (_unpack(r["grams"]) for r in rows)]
         kinds, at, n = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
         before, word = kinds // (size + 2), kinds % (size + 2)
         value = np.where(n >= LEAST_COUNT, n / often[before], BACKOFF * often[word] / max(1, total))
         value, made, first = np.log(value), [], 0
         for row, gram in zip(rows, grams):
-            scores = np.bincount(_unpack(row["owners"]), value[at[first:first + len(gram)]], row["n_docs"])
+            scores = np.bincount(_unpack(row["owners"])[1], value[at[first:first + len(gram)]], row["n_docs"])
             first += len(gram)
             made.append({"block": row["block"], "scores": scores.tobytes(), "doc_ids": row["doc_ids"], "n_words": row["n_words"]})
         return pa.Table.from_pylist(made, sums)

@@ -150,7 +150,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     rows = docs.select(key, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = docs.select(key.cast("double").alias("at"))
-    cuts = sorted(set(ids.approxQuantile("at", [k / parts for k in range(1, parts)], 0.2 / parts))) if parts > 1 else []
+    cuts = sorted(set(ids.approxQuantile("at", [k / parts for k in range(1, parts)], 0.2 / parts))) or [0.0]
     ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="at", outputCol="range")
     rows = ranges.transform(rows.withColumn("at", F.col("key").cast("double"))).withColumn("range", F.col("range").cast("int"))
     # The first id of each range, of which there are no more than partitions.

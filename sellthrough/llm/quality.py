@@ -135,8 +135,8 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFra
 
     Every row is judged by its text alone, empty and null texts too.
     """
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    statistics = staged(with_statistics(labelled).drop("text"), "labelled-statistics")
+    # The statistics are joined to the labels, not the texts, which are far larger.
+    statistics = staged(with_statistics(docs.select("doc_id", "text")).drop("text"), "text-statistics")
     score = fit_score(labelled_statistics(statistics, labels))
     names = docs.columns
     return with_statistics(docs).where(score >= least).select(*names)
