@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sellthrough.llm.arrays import slices, span_hashes, staged, text_bytes, words
 
 # Labelled documents that a model is fitted on at most.
-TRAINING_ROWS = 50_000
+TRAINING_ROWS = 20_000
 TREES, DEPTH, PENALTY = 20, 3, 0.001
 
 _UPPER, _LOWER, _DIGIT, _SPACE, _STOP, _SYMBOL, _OTHER = range(7)
@@ -110,6 +110,8 @@ def fit_score(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> Column
     share = training_rows / sum(seen.values())
     if share < 1:
         labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # The fit reads its rows many times, so they are written once, in few files.
+    labelled = staged(labelled.coalesce(6), "training-rows")
     table = labelled.select("label", array_to_vector(F.array(*STATISTICS)).alias("features"))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(table)
     rules = sorted(set().union(*(tree_rules(t.toDebugString) for t in forest.trees)))
