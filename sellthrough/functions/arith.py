@@ -12,9 +12,9 @@ def zero_filled(col: Column | str) -> Column:
     return F.coalesce(F.nanvl(c, F.lit(None).cast("double")), F.lit(0.0))
 
 
-def nan_to_null(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.nanvl(c, F.lit(None).cast("double"))
+def exact_sum(col: str) -> Column:
+    """Sum of a measure with at most six decimals, free of rounding: amounts that cancel out give exactly 0."""
+    return F.sum(F.col(col).cast("decimal(28,6)")).cast("double")
 
 
 def safe_share(weight: Column, total: Column, amount: Column) -> Column:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.functions.arith import safe_share
+from sellthrough.functions.arith import exact_sum, safe_share
 from sellthrough.operators.rollup import street_rows
 from sellthrough.schema import (
     DISCOUNTS, GROUP_DIMENSIONS, KEYS, SALES, SOURCE_ID, TIPO_VENTA,
@@ -38,14 +38,14 @@ def _total(m: str) -> str:
 
 def street_totals(standard: DataFrame) -> DataFrame:
     """Street sum of each sales measure per ``KEYS``; street codes are not remapped."""
-    return street_rows(standard).groupBy(*KEYS).agg(*[F.sum(m).alias(m) for m in SALES])
+    return street_rows(standard).groupBy(*KEYS).agg(*[exact_sum(m).alias(m) for m in SALES])
 
 
 def street_shares(standard: DataFrame) -> DataFrame:
     """Each street row's share of its key's street total, for net sales pesos and kilos."""
     street = street_rows(standard).select(*KEYS, "TIPOLOGIA", "VENTA_NETA_COP", "VENTA_NETA_KG")
     totals = street.groupBy(*KEYS).agg(
-        F.sum("VENTA_NETA_COP").alias("__t_cop"), F.sum("VENTA_NETA_KG").alias("__t_kg")
+        exact_sum("VENTA_NETA_COP").alias("__t_cop"), exact_sum("VENTA_NETA_KG").alias("__t_kg")
     )
     joined = street.join(totals, list(KEYS))
     return joined.select(
@@ -76,7 +76,7 @@ def street_purchase_pairs(standard: DataFrame, groups: DataFrame) -> DataFrame:
 def _weighted_street(standard: DataFrame, groups: DataFrame) -> DataFrame:
     """Street rows of keys with purchases, with ``k`` and the key's street totals."""
     street = street_rows(standard).select(*KEYS, "TIPOLOGIA", *SALES)
-    totals = street.groupBy(*KEYS).agg(*[F.sum(m).alias(_total(m)) for m in SALES])
+    totals = street.groupBy(*KEYS).agg(*[exact_sum(m).alias(_total(m)) for m in SALES])
     counts = groups.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__k"))
     return street.join(totals, list(KEYS)).join(counts, list(KEYS))
 
@@ -116,7 +116,7 @@ def allocate_summed(standard: DataFrame, groups: DataFrame) -> DataFrame:
     purchase sum, so nothing is lost to several groups sharing a key.
     """
     street = street_rows(standard).select(*KEYS, "TIPOLOGIA", *SALES)
-    totals = street.groupBy(*KEYS).agg(*[F.sum(m).alias(_total(m)) for m in SALES])
+    totals = street.groupBy(*KEYS).agg(*[exact_sum(m).alias(_total(m)) for m in SALES])
     purchases = groups.groupBy(*KEYS).agg(*[F.sum(m).alias(f"__P_{m}") for m in SALES])
     joined = street.join(totals, list(KEYS)).join(purchases, list(KEYS))
     return joined.select(

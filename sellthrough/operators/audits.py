@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sellthrough.functions.text import BLANK_PATTERN, clean, clean_or_token
 from sellthrough.operators.allocate import street_totals
 from sellthrough.operators.rollup import purchase_groups, street_rows
-from sellthrough.operators.small import bounded_broadcast
 from sellthrough.operators.standardize import remap_rules
 from sellthrough.sinks import store
 from sellthrough.schema import (
@@ -148,7 +147,7 @@ def empty_after_cleaning(rows: DataFrame) -> DataFrame:
 def month_number(rows: DataFrame, month_codes: DataFrame) -> DataFrame:
     """Month number of every spelling of ``MES`` (exact match), with its row count."""
     counts = rows.groupBy("MES").agg(F.count(F.lit(1)).alias("rows"))
-    codes = bounded_broadcast(month_codes.select(F.col("code").alias("__code"), "month_no"))
+    codes = (month_codes.select(F.col("code").alias("__code"), "month_no"))
     return counts.join(codes, F.col("MES") == F.col("__code"), "left").select(
         "MES", F.col("month_no").cast("int").alias("month_no"), "rows"
     )
@@ -264,7 +263,7 @@ def remap_rule_usage(rows: DataFrame, value_remaps: DataFrame) -> DataFrame:
     )
 
 
-def remap_chains(value_remaps: DataFrame, max_steps: int | None = None) -> DataFrame:
+def remap_chains(value_remaps: DataFrame) -> DataFrame:
     """Follow each rule's chain of replacements to its final value, detecting cycles.
 
     The walk advances all chains one edge per step with a join against the
@@ -275,7 +274,7 @@ def remap_chains(value_remaps: DataFrame, max_steps: int | None = None) -> DataF
     """
     spark = value_remaps.sparkSession
     rules = remap_rules(value_remaps)
-    edges = bounded_broadcast(rules.select(
+    edges = (rules.select(
         F.col("column_name").alias("__c"), F.col("old_value").alias("__src"),
         F.col("new_value").alias("__dst"),
     ))
@@ -286,7 +285,7 @@ def remap_chains(value_remaps: DataFrame, max_steps: int | None = None) -> DataF
     )
     store.shared_root(spark)  # checkpoints below need the shared folder
     done = None
-    limit = max_steps if max_steps is not None else rules.count() + 1
+    limit = rules.count() + 1
     for step in range(limit + 1):
         active = walk.where(F.col("state") == "active")
         stepped = active.join(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.functions.text import clean_or_token
-from sellthrough.operators.small import bounded_broadcast
 from sellthrough.schema import LOOKUP_COLUMNS
 
 
@@ -22,7 +21,7 @@ def enrich_lookup(df: DataFrame, lookup: DataFrame) -> DataFrame:
     rows; no match leaves both columns null.  The lookup is broadcast after a
     size check, so the fact rows are not shuffled.
     """
-    side = bounded_broadcast(lookup.select(
+    side = (lookup.select(
         F.col("TIPOLOGIA").alias("__lk_typ"), "CANAL", "SUB_CANAL"
     ))
     return (

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.functions.arith import zero_filled
-from sellthrough.functions.text import clean_or_token, spread_for_python
-from sellthrough.operators.small import bounded_broadcast
+from sellthrough.functions.text import clean_or_token
 from sellthrough.schema import (
     DIMENSIONS, DIRECT_SHEETS, DISCOUNTS, KNOWN_SHEETS, MEASURES, REMAPPED_COLUMNS,
     SALE_COMPANY, SALE_PURCHASE, SALE_STREET, SHEET, SHEET_COLUMNS, SHEET_PURCHASES,
@@ -27,32 +26,19 @@ def known_sheets(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(SHEET).isin(*KNOWN_SHEETS))
 
 
-_rule_checks: dict[int, bool] = {}
-
-
 def remap_rules(value_remaps: DataFrame) -> DataFrame:
     """Identity rules, one per (column_name, old_value); a null target keeps the value.
 
-    Uniqueness is checked once per rule table (the answer is remembered per
-    plan): exact copies of a rule are dropped, and two rules with the same
-    source but different targets are an error, since either choice would be
-    arbitrary.
+    Exact copies of a rule are dropped.  Two rules with the same source but different targets are an
+    error, since either choice would be arbitrary; the table is checked on every call.
     """
-    rules = value_remaps.select("column_name", "old_value", "new_value")
-    key = rules.semanticHash()
-    if key not in _rule_checks:
-        per_source = rules.groupBy("column_name", "old_value").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_distinct(F.struct("new_value")).alias("targets"),
-        ).where(F.col("n") > 1)
-        conflict = per_source.where(F.col("targets") > 1).limit(1).collect()
-        if conflict:
-            c = conflict[0]
-            raise ValueError(
-                f"identity rules for {c['column_name']} {c['old_value']!r} have different targets"
-            )
-        _rule_checks[key] = per_source.limit(1).count() > 0
-    return rules.dropDuplicates(["column_name", "old_value"]) if _rule_checks[key] else rules
+    rules = value_remaps.select("column_name", "old_value", "new_value").distinct()
+    conflict = rules.groupBy("column_name", "old_value").count().where("count > 1").first()
+    if conflict:
+        raise ValueError(
+            f"identity rules for {conflict['column_name']} {conflict['old_value']!r} have different targets"
+        )
+    return rules
 
 
 def apply_remaps(df: DataFrame, value_remaps: DataFrame, columns=REMAPPED_COLUMNS,
@@ -63,7 +49,7 @@ def apply_remaps(df: DataFrame, value_remaps: DataFrame, columns=REMAPPED_COLUMN
     looked up once in the original rule table.  ``only`` restricts the
     replacement to rows where it is true.
     """
-    rules = bounded_broadcast(remap_rules(value_remaps))
+    rules = remap_rules(value_remaps)
     out = df
     for i, column in enumerate(columns):
         old, new = f"__old_{i}", f"__new_{i}"
@@ -88,7 +74,7 @@ def sale_type(sheet: Column) -> Column:
 
 def clean_sheet_rows(rows: DataFrame) -> DataFrame:
     """Clean the 18 dimensions (null -> 'nan'); other columns are unchanged."""
-    return spread_for_python(rows).select(
+    return rows.select(
         F.col(SOURCE_ID), F.col(SHEET),
         *[clean_or_token(c).alias(c) for c in DIMENSIONS],
         *[F.col(m) for m in MEASURES],

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from sellthrough.operators.allocate import allocate_proportional
 from sellthrough.operators.lookup import enrich_lookup, scan_lookup
-from sellthrough.operators.small import bounded_broadcast
 from sellthrough.operators.rollup import purchase_groups, rollup_discounts
 from sellthrough.operators.standardize import standardize_sheets
 from sellthrough.schema import (
@@ -148,7 +147,6 @@ def plan_load(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataF
         # One row per left-out workbook: broadcast after a size check, so the
         # sheet rows are never shuffled by workbook (a hot workbook would land
         # in one task).
-        left_out = bounded_broadcast(left_out, max_rows=1_000_000)
     standard = standardize_sheets(loadable_rows(rows, left_out), value_remaps)
     if staging is not None:
         standard = store.stage(standard, f"{staging}/standard")
