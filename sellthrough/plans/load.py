@@ -143,10 +143,6 @@ def plan_load(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataF
     left_out = left_out_workbooks(rows)
     if staging is not None:
         left_out = store.stage(left_out, f"{staging}/left_out")
-    else:
-        # One row per left-out workbook: broadcast after a size check, so the
-        # sheet rows are never shuffled by workbook (a hot workbook would land
-        # in one task).
     standard = standardize_sheets(loadable_rows(rows, left_out), value_remaps)
     if staging is not None:
         standard = store.stage(standard, f"{staging}/standard")
