@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from sellthrough.sinks import store
 
 SLICE_BYTES = 2_000_000
+# For work whose arrays or objects take many times the text's size.
+SMALL_SLICE_BYTES = 500_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FINISHER = np.uint64(0xBF58476D1CE4E5B9)

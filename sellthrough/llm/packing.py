@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.llm.arrays import slices, staged
+from sellthrough.llm.arrays import SMALL_SLICE_BYTES, slices, staged
 from sellthrough.llm.tokens import encoder
 
 ROUNDS = 150
@@ -33,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end, step = encoder(tokenizer, False).encode, np.uint32(end_id).tobytes(), 4 * capacity
-        for batch in slices(batches):
+        for batch in slices(batches, most=SMALL_SLICE_BYTES):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist())):
                 ids += end

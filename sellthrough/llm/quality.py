@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.llm.arrays import slices, span_hashes, staged, text_bytes, words
+from sellthrough.llm.arrays import SMALL_SLICE_BYTES, slices, span_hashes, staged, text_bytes, words
 
 # Labelled documents that a model is fitted on at most.
 TRAINING_ROWS = 20_000
@@ -52,7 +52,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SMALL_SLICE_BYTES):
             x, at = text_bytes(batch.column("text"))
             size = np.diff(at)
             share = 1 / np.maximum(size, 1)
