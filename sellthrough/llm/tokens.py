@@ -7,6 +7,7 @@ is encoded by the tokenizer once per worker and its ids are reused.
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
@@ -27,6 +28,8 @@ class Encoder:
     """
 
     def __init__(self, path: str, keeps_spaces: bool):
+        # Spark runs one task a core already; the tokenizer's own threads only cost memory and time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.keeps_spaces = keeps_spaces
