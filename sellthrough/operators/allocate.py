@@ -10,11 +10,11 @@ Within one workbook and one value of ``KEYS``, let ``s_i`` be the street rows
 With ``k > 1`` the allocated total is the mean of the groups, not their sum;
 ``allocate_summed`` is the variant that sums purchases per key first.
 
-Plan shape: the street total and the group count are hash aggregations on
-``KEYS`` (partial aggregation first, so a hot key is combined map-side) and
-are joined back on ``KEYS``; all joins share the ``KEYS`` hash partitioning,
-so the street rows are shuffled once and AQE can split a skewed key of the
-pair join.  A window over ``KEYS`` would pin a hot key to one task instead.
+Plan shape: the street totals and group counts are hash aggregations on
+``KEYS`` (partial aggregation first, so a hot key is combined map-side).  They
+are joined to the purchase groups, which are few, and the street rows are then
+joined once to the result.  Spark splits a hot key of a join only if both sides
+come straight from that join's own shuffle; ``_for_split_join`` sees to that.
 """
 
 from __future__ import annotations
@@ -36,6 +36,15 @@ def _total(m: str) -> str:
     return f"__S_{m}"
 
 
+def _for_split_join(df: DataFrame, *more: str) -> DataFrame:
+    """``df`` dealt by ``KEYS`` and ``more``, so that a join on ``KEYS`` has to shuffle it itself.
+
+    Without this, an aggregation or join on ``KEYS`` lends its partitioning to the next join, and
+    a hot key of the street rows stays in one task.
+    """
+    return df.repartition(*KEYS, *more)
+
+
 def street_totals(standard: DataFrame) -> DataFrame:
     """Street sum of each sales measure per ``KEYS``; street codes are not remapped."""
     return street_rows(standard).groupBy(*KEYS).agg(*[exact_sum(m).alias(m) for m in SALES])
@@ -47,7 +56,7 @@ def street_shares(standard: DataFrame) -> DataFrame:
     totals = street.groupBy(*KEYS).agg(
         exact_sum("VENTA_NETA_COP").alias("__t_cop"), exact_sum("VENTA_NETA_KG").alias("__t_kg")
     )
-    joined = street.join(totals, list(KEYS))
+    joined = street.join(_for_split_join(totals, "__t_cop"), list(KEYS))
     return joined.select(
         *KEYS, "TIPOLOGIA",
         safe_share(F.col("VENTA_NETA_COP"), F.col("__t_cop"), F.lit(1.0)).alias("share_cop"),
@@ -73,14 +82,6 @@ def street_purchase_pairs(standard: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_street(standard: DataFrame, groups: DataFrame) -> DataFrame:
-    """Street rows of keys with purchases, with ``k`` and the key's street totals."""
-    street = street_rows(standard).select(*KEYS, "TIPOLOGIA", *SALES)
-    totals = street.groupBy(*KEYS).agg(*[exact_sum(m).alias(_total(m)) for m in SALES])
-    counts = groups.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__k"))
-    return street.join(totals, list(KEYS)).join(counts, list(KEYS))
-
-
 def allocate_proportional(standard: DataFrame, groups: DataFrame,
                           several_groups: str = "mean") -> DataFrame:
     """One allocated row per (street row, purchase group) pair on equal ``KEYS``.
@@ -97,15 +98,14 @@ def allocate_proportional(standard: DataFrame, groups: DataFrame,
     if several_groups not in ("mean", "sum"):
         raise ValueError(f"several_groups must be 'mean' or 'sum', not {several_groups!r}")
     k = F.col("__k") if several_groups == "mean" else F.lit(1)
-    street = _weighted_street(standard, groups).select(
-        *KEYS, "TIPOLOGIA",
-        *[F.col(m).alias(f"__s_{m}") for m in SALES],
-        *[(k * F.col(_total(m))).alias(f"__T_{m}") for m in SALES],
-    )
-    joined = street.join(groups.drop(*DISCOUNTS), list(KEYS))
+    street = street_rows(standard).select(*KEYS, "TIPOLOGIA", *[F.col(m).alias(f"__w_{m}") for m in SALES])
+    totals = street.groupBy(*KEYS).agg(*[exact_sum(f"__w_{m}").alias(_total(m)) for m in SALES])
+    counts = groups.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__k"))
+    weighted = groups.drop(*DISCOUNTS).join(totals, list(KEYS)).join(counts, list(KEYS))
+    joined = street.join(_for_split_join(weighted, "NOM_CLIENTE", "NIF"), list(KEYS))
     return joined.select(
         *[F.col(c) for c in ALLOCATED_COLUMNS if c not in SALES],
-        *[safe_share(F.col(f"__s_{m}"), F.col(f"__T_{m}"), F.col(m)).alias(m) for m in SALES],
+        *[safe_share(F.col(f"__w_{m}"), k * F.col(_total(m)), F.col(m)).alias(m) for m in SALES],
     )
 
 
@@ -118,7 +118,8 @@ def allocate_summed(standard: DataFrame, groups: DataFrame) -> DataFrame:
     street = street_rows(standard).select(*KEYS, "TIPOLOGIA", *SALES)
     totals = street.groupBy(*KEYS).agg(*[exact_sum(m).alias(_total(m)) for m in SALES])
     purchases = groups.groupBy(*KEYS).agg(*[F.sum(m).alias(f"__P_{m}") for m in SALES])
-    joined = street.join(totals, list(KEYS)).join(purchases, list(KEYS))
+    weighted = _for_split_join(totals.join(purchases, list(KEYS)), _total(SALES[0]))
+    joined = street.join(weighted, list(KEYS))
     return joined.select(
         *KEYS, "TIPOLOGIA",
         *[safe_share(F.col(m), F.col(_total(m)), F.col(f"__P_{m}")).alias(m) for m in SALES],

@@ -75,8 +75,12 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def fill_numeric(df: DataFrame) -> DataFrame:
-    """Every numeric column with null and NaN turned into 0."""
-    return df.withColumns({c: zero_filled(c) for c in numeric_columns(df)})
+    """Every numeric column with null and NaN turned into 0; each keeps its type."""
+    kinds = dict(df.dtypes)
+    return df.withColumns({
+        c: zero_filled(c).cast(kinds[c]) if kinds[c] in ("double", "float") else F.coalesce(F.col(c), F.lit(0).cast(kinds[c]))
+        for c in numeric_columns(df)
+    })
 
 
 def numeric_totals(df: DataFrame, name: str = "Variable") -> DataFrame:

@@ -50,3 +50,10 @@ def test_stored_totals_through_sql_match_dataframe(spark):
     a = {r["Variable"]: r["Total"] for r in stored_purchase_totals(fact).collect()}
     b = {r["Variable"]: r["Total"] for r in stored_purchase_totals_sql(fact).collect()}
     assert a.keys() == b.keys() and all(math.isclose(a[k], b[k]) for k in a)
+
+
+def test_fill_numeric_keeps_long_integers(spark):
+    df = spark.createDataFrame([(9007199254740993,), (None,)], "n long")
+    filled = ops.fill_numeric(df)
+    assert filled.dtypes == [("n", "bigint")]
+    assert [r["n"] for r in filled.collect()] == [9007199254740993, 0]
