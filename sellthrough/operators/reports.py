@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellthrough.functions.arith import ratio_or_null
+from sellthrough.functions.arith import ratio_or_null, zero_filled
+from sellthrough.operators.columns import numeric_columns, text_columns
 from sellthrough.operators.rollup import street_rows
 from sellthrough.schema import (
-    SALE_COMPANY, SALE_PURCHASE, SHEET, SHEET_PURCHASES, SHEET_STREET, SOURCE_ID, TIPO_VENTA,
+    REMAPPED_COLUMNS, SALE_COMPANY, SALE_PURCHASE, SHEET, SHEET_PURCHASES, SHEET_STREET, SOURCE_ID, TIPO_VENTA,
 )
 
 SELL_IN = (SALE_COMPANY, SALE_PURCHASE)
@@ -146,3 +147,34 @@ def unmapped_typologies(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("CANAL").isNull()).groupBy("TIPOLOGIA").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("VENTA_NETA_COP").alias("VENTA_NETA_COP")
     )
+
+
+def budget_vs_sales(fact: DataFrame, workbook_files: DataFrame) -> DataFrame:
+    """Sell-in against budget per period, channel and month, from the latest workbook of each period.
+
+    ``latest_in_year`` marks the rows of a year's last period: workbooks are year-to-date cuts, so
+    these alone give the year so far.  Workbooks without a period are left out.  Only the summary,
+    a few hundred rows for each workbook, passes the windows.
+    """
+    sums = fact.where(F.col(TIPO_VENTA).isin(*SELL_IN)).groupBy(SOURCE_ID, "CANAL", "MES").agg(
+        *[F.sum(m).alias(m) for m in ("PPTO_NETO_COP", "VENTA_NETA_COP", "PPTO_NETO_KG", "VENTA_NETA_KG")]
+    )
+    files = workbook_files.where("period is not null").select(F.col("source_id").alias(SOURCE_ID), "period", "received_at")
+    newest_first = Window.partitionBy("period").orderBy(F.desc("received_at"), F.desc(SOURCE_ID))
+    year = Window.partitionBy(F.substring("period", 1, 4))
+    return (
+        sums.join(files, SOURCE_ID)
+        .withColumn("age", F.dense_rank().over(newest_first)).where("age = 1")
+        .withColumn("latest_in_year", F.col("period") == F.max("period").over(year))
+        .withColumn("attainment", ratio_or_null(F.col("VENTA_NETA_COP"), F.col("PPTO_NETO_COP")))
+        .select("period", "CANAL", "MES", "PPTO_NETO_COP", "VENTA_NETA_COP", "PPTO_NETO_KG", "VENTA_NETA_KG",
+                "attainment", "latest_in_year")
+    )
+
+
+def without_customers(fact: DataFrame) -> DataFrame:
+    """The fact rows without customer identities: every number summed over all remaining text columns."""
+    rest = fact.drop(*REMAPPED_COLUMNS)
+    numbers = numeric_columns(rest)
+    sums = rest.groupBy(*text_columns(rest)).agg(*[F.sum(zero_filled(c)).alias(c) for c in numbers])
+    return sums.select(*rest.columns)

@@ -13,6 +13,7 @@ from sellthrough.operators import reports as ops
 from sellthrough.plans.allocation import standardized
 from sellthrough.plans.fact import planned_fact
 from sellthrough.plans.expected_sql import ALLOCATION_CTES, FACT_CTES
+from sellthrough.sinks import store
 from sellthrough.sources.tables import Inputs
 
 
@@ -175,3 +176,13 @@ WITH {FACT_CTES}
 SELECT TIPOLOGIA, count(*) AS rows, sum(VENTA_NETA_COP) AS VENTA_NETA_COP
 FROM fact WHERE CANAL IS NULL GROUP BY ALL
 """
+
+
+def budget_vs_sales_by_channel_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sell-in against budget per period, channel and month, from each period's latest workbook."""
+    return ops.budget_vs_sales(planned_fact(spark, folder), Inputs(spark, folder).workbook_files)
+
+
+def fact_extract_without_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table summed over everything but customer identities, written as a table of its own."""
+    return store.stage(ops.without_customers(planned_fact(spark, folder)), store.fresh_folder(spark, "extract"))
