@@ -1,8 +1,9 @@
 """Passages of a benchmark in a corpus, also where they were reworded.
 
 Benchmark passages become TF-IDF vectors, and a distributed randomised singular value decomposition
-gives the latent space they lie in.  Every stretch of every document is compared with all passages
-there by cosine.  A candidate is confirmed by the longest common subsequence of words; one
+gives the latent space they lie in, one for each group of at most as many passages as it has
+dimensions, so that no passage loses length there.  Every stretch of every document is compared with
+all passages by cosine.  A candidate is confirmed by the longest common subsequence of words; one
 that is only similar must also hold the words of the passage's answer, its last sentence.
 """
 
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellthrough.llm.arrays import slices, span_hashes, text_bytes, words
@@ -23,8 +24,8 @@ DIMENSIONS, SPARE = 256, 16
 LEAST_COSINE = 0.35
 # Share of a passage's words, in order, that makes a copy; that makes a paraphrase if the answer is there too.
 COPY, PARAPHRASE, ANSWER = 0.8, 0.55, 0.8
-# Passages that are searched for at the same time.
-BLOCK_ITEMS = 20_000
+# Characters of passages that are searched for in one pass over the documents.
+BLOCK_CHARS = 1_000_000
 
 # ASCII letters in lower case; ASCII signs and controls as spaces.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -53,7 +54,7 @@ class Passages:
 
     def __init__(self, rows: list):
         self.ids = [r["item_id"] for r in rows]
-        texts = [r["text"] for r in rows]
+        self.texts = texts = [r["text"] for r in rows]
         hashes, row, n = _hashed_words(pa.array(texts, pa.string()))
         self.vocabulary = np.unique(hashes)
         self.words = np.split(_find(self.vocabulary, hashes), np.cumsum(np.bincount(row, minlength=n))[:-1])
@@ -147,7 +148,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     benchmark = benchmark.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
-    blocks = -(-benchmark.count() // BLOCK_ITEMS)
+    blocks = -(-(benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
     found = spark.createDataFrame([], "doc_id long, item_id long, cosine double, common double")
     for k in range(blocks):
         block = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
@@ -155,18 +156,33 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found.groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("common").alias("common"))
 
 
+class Group:
+    """Passages that share a latent space: their places in the block and their vectors."""
+
+    def __init__(self, spark: SparkSession, items: Passages, weights: np.ndarray, chosen: np.ndarray):
+        self.chosen = chosen
+        own = np.unique(np.concatenate([items.words[j] for j in chosen]))
+        # The place of each word of the block among the group's own; the last one stands for all others.
+        self.place = np.full(len(weights) + 1, len(own), np.int32)
+        self.place[own] = np.arange(len(own))
+        texts = spark.createDataFrame([(items.texts[j],) for j in chosen], "text string").coalesce(2)
+        space = latent_space(texts, items.vocabulary[own], weights[own]) * weights[own, None]
+        self.space = np.append(space, np.zeros((1, space.shape[1])), axis=0).astype(np.float32)
+        norms = np.array([np.sqrt((np.bincount(items.words[j], weights[items.words[j]]) ** 2).sum()) for j in chosen])
+        latent = np.array([self.space[self.place[items.words[j]]].sum(axis=0) for j in chosen])
+        self.latent = (latent / np.maximum(norms, 1e-9)[:, None]).astype(np.float32)
+
+
 def _search(docs: DataFrame, block: DataFrame) -> DataFrame:
     items = Passages(block.collect())
     often, n_docs = _document_frequencies(docs, items.vocabulary)
     weights = np.log((n_docs + 1) / (often + 0.5))
-    space = latent_space(block, items.vocabulary, weights)
-    latent = np.array([(space[w] * weights[w, None]).sum(axis=0) for w in items.words])
-    norms = np.array([np.sqrt((np.bincount(w, weights[w]) ** 2).sum()) for w in items.words])
-    latent = (latent / np.maximum(norms, 1e-9)[:, None]).astype(np.float32)
-    model = docs.sparkSession.sparkContext.broadcast((items, weights, space * weights[:, None].astype(np.float32), latent))
+    groups = [Group(docs.sparkSession, items, weights, np.arange(k, min(k + DIMENSIONS, len(items.ids))))
+              for k in range(0, len(items.ids), DIMENSIONS)]
+    model = docs.sparkSession.sparkContext.broadcast((items, weights, groups))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, weights, space, latent = model.value
+        items, weights, groups = model.value
         # A word that no passage has is as rare as the rarest of theirs.
         squares = np.append(weights, weights.max()) ** 2
         for batch in slices(batches):
@@ -180,29 +196,32 @@ def _search(docs: DataFrame, block: DataFrame) -> DataFrame:
             first = begins[owner] + STEP * (np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many))
             last = np.minimum(first + STRETCH, ends[owner])
             own = np.append(0, np.cumsum(squares[at]))
-            shared = np.append(0, np.cumsum(np.where(at >= 0, squares[at], 0)))
-            norm, part = own[last] - own[first], shared[last] - shared[first]
-            # The cosine is at most the share of the stretch's length that lies on words of passages.
-            some = np.flatnonzero(part >= LEAST_COSINE**2 * norm)
+            norm = own[last] - own[first]
             hits = []
-            for begin in range(0, len(some), 2000):
-                chosen = some[begin:begin + 2000]
-                place = first[chosen, None] + np.arange(STRETCH)
-                word = np.where(place < last[chosen, None], at[np.minimum(place, len(at) - 1)], -1)
-                vectors = np.zeros((len(chosen), space.shape[1]), np.float32)
-                for column in word.T:
-                    vectors += np.where(column[:, None] >= 0, space[column], 0)
-                near = vectors @ latent.T / np.sqrt(norm[chosen])[:, None]
-                for i, j in zip(*np.nonzero(near >= LEAST_COSINE)):
-                    target = items.words[j].tolist()
-                    k, reach = chosen[i], len(target)
-                    region = at[max(begins[owner[k]], first[k] - reach):min(ends[owner[k]], last[k] + reach)].tolist()
-                    common = common_subsequence(target, region) / len(target)
-                    if common < COPY:
-                        answer = set(items.answers[j].tolist())
-                        if common < PARAPHRASE or len(answer.intersection(region)) < ANSWER * len(answer):
-                            continue
-                    hits.append((int(owner[k]), items.ids[j], float(near[i, j]), common))
+            for group in groups:
+                none = len(group.space) - 1
+                word = group.place[at]
+                shared = np.append(0, np.cumsum(np.where(word < none, squares[at], 0)))
+                # The cosine is at most the share of the stretch's length that lies on words of passages.
+                some = np.flatnonzero(shared[last] - shared[first] >= LEAST_COSINE**2 * norm)
+                for begin in range(0, len(some), 2000):
+                    chosen = some[begin:begin + 2000]
+                    vectors = np.zeros((len(chosen), group.space.shape[1]), np.float32)
+                    for k in range(STRETCH):
+                        place = first[chosen] + k
+                        vectors += group.space[np.where(place < last[chosen], word[np.minimum(place, len(at) - 1)], none)]
+                    near = vectors @ group.latent.T / np.sqrt(norm[chosen])[:, None]
+                    for i, j in zip(*np.nonzero(near >= LEAST_COSINE)):
+                        k, item = chosen[i], group.chosen[j]
+                        target = items.words[item].tolist()
+                        reach = len(target)
+                        region = at[max(begins[owner[k]], first[k] - reach):min(ends[owner[k]], last[k] + reach)].tolist()
+                        common = common_subsequence(target, region) / len(target)
+                        if common < COPY:
+                            answer = set(items.answers[item].tolist())
+                            if common < PARAPHRASE or len(answer.intersection(region)) < ANSWER * len(answer):
+                                continue
+                        hits.append((int(owner[k]), items.ids[item], float(near[i, j]), common))
             rows, ids, cosines, shares = zip(*hits) if hits else ((), (), (), ())
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()),

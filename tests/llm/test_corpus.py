@@ -176,6 +176,14 @@ def test_benchmark_passages_copied_and_reworded(spark, docs):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(1000, 0), (1001, 1)}
 
 
+def test_copies_are_found_for_thousands_of_passages(spark):
+    passages = [prose(5000 + k, 38) for k in range(2000)]
+    benchmark = spark.createDataFrame([*enumerate(passages)], "item_id long, text string")
+    rows = [(k, prose(9000 + k, 40) + " " + passages[k] + " " + prose(8000 + k, 40)) for k in range(0, 2000, 10)]
+    found = contamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(k, k) for k, _ in rows}
+
+
 def test_main_text_of_unseen_layout(spark):
     page = """<html><head><title>T</title></head><body><div class="sidebar">S</div><article><h1>A &amp;
     B</h1><p>One<b>two</b> three.<p>Four<div class="comments"><p>C</p></div></article><form>F</form><script>x("</p>")</script></body>"""
