@@ -2,8 +2,8 @@
 
 Benchmark passages become TF-IDF vectors, and a distributed randomised singular value decomposition
 gives the latent space they lie in, one for each group of at most as many passages as it has
-dimensions, so that no passage loses length there.  Every stretch of every document is compared with
-all passages by cosine.  A candidate is confirmed by the longest common subsequence of words; one
+dimensions, so that no passage loses length there.  Long passages are cut into parts, and every stretch
+of every document is compared with all parts of about its length.  A candidate is confirmed by the longest common subsequence of words; one
 that is only similar must also hold the words of the passage's answer, its last sentence.
 """
 
@@ -14,12 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellthrough.llm.arrays import slices, span_hashes, text_bytes, words
 
-STRETCH, STEP = 32, 16
+# Words of the longest and the shortest stretches; each begins half a stretch after the one before.
+STRETCH, SHORTEST = 32, 2
 DIMENSIONS, SPARE = 256, 16
 LEAST_COSINE = 0.35
 # Share of a passage's words, in order, that makes a copy; that makes a paraphrase if the answer is there too.
@@ -54,7 +56,7 @@ class Passages:
 
     def __init__(self, rows: list):
         self.ids = [r["item_id"] for r in rows]
-        self.texts = texts = [r["text"] for r in rows]
+        texts = [r["text"] for r in rows]
         hashes, row, n = _hashed_words(pa.array(texts, pa.string()))
         self.vocabulary = np.unique(hashes)
         self.words = np.split(_find(self.vocabulary, hashes), np.cumsum(np.bincount(row, minlength=n))[:-1])
@@ -84,26 +86,27 @@ def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.n
     return total[1:], int(total[0])
 
 
-def latent_space(passages: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
-    """The leading right singular vectors, one column each, of the TF-IDF rows of ``passages(text)``.
+def latent_space(passages: DataFrame, weights: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
+    """The leading right singular vectors, one column each, of the TF-IDF rows of ``passages(words)``.
+
+    ``words`` are places in ``weights``.
 
     The matrix is never gathered: tasks send its product with a narrow random matrix, and then its
     Gram matrix within the space that the product spans.
     """
-    spark, size = passages.sparkSession, len(vocabulary)
+    spark, size = passages.sparkSession, len(weights)
     width = min(dimensions + SPARE, size)
 
     def product(basis: np.ndarray, inner: bool) -> np.ndarray:
-        model = spark.sparkContext.broadcast((vocabulary, weights, basis))
+        model = spark.sparkContext.broadcast((weights, basis))
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary, weights, basis = model.value
+            weights, basis = model.value
             total = np.zeros((width if inner else size, width))
-            for batch in slices(batches, most=100_000):
-                hashes, row, n = _hashed_words(batch.column("text"))
-                at = _find(vocabulary, hashes)
-                row, at = row[at >= 0], at[at >= 0]
-                image = np.zeros((n, width))
+            for batch in batches:
+                column = batch.column("words")
+                at, row = column.flatten().to_numpy(), pc.list_parent_indices(column).to_numpy()
+                image = np.zeros((len(batch), width))
                 np.add.at(image, row, basis[at] * weights[at, None])
                 if inner:
                     total += image.T @ image
@@ -115,7 +118,7 @@ def latent_space(passages: DataFrame, vocabulary: np.ndarray, weights: np.ndarra
             parts = np.array([r.as_py() for r in table["part"]])
             return pa.table({"row": table["row"][:1], "part": pa.array([parts.sum(axis=0)], pa.list_(pa.float64()))})
 
-        rows = passages.select("text").mapInArrow(multiply, "row long, part array<double>").groupBy("row").applyInArrow(
+        rows = passages.select("words").mapInArrow(multiply, "row long, part array<double>").groupBy("row").applyInArrow(
             add, "row long, part array<double>").toPandas().sort_values("row")
         return np.array(rows["part"].tolist())
 
@@ -156,29 +159,42 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found.groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("common").alias("common"))
 
 
+def _parts(words: list[np.ndarray]) -> dict[int, list[tuple[int, np.ndarray]]]:
+    """For each length of stretches, the parts to search with them: place and words of the passage part."""
+    found: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for item, word in enumerate(words):
+        for part in np.array_split(word, max(1, len(word) // STRETCH)):
+            stretch = STRETCH
+            while stretch > SHORTEST and len(part) < 0.75 * stretch:
+                stretch //= 2
+            found.setdefault(stretch, []).append((item, part))
+    return found
+
+
 class Group:
-    """Passages that share a latent space: their places in the block and their vectors."""
+    """Parts of passages that share a latent space: their passages' places in the block and their vectors."""
 
-    def __init__(self, spark: SparkSession, items: Passages, weights: np.ndarray, chosen: np.ndarray):
-        self.chosen = chosen
-        own = np.unique(np.concatenate([items.words[j] for j in chosen]))
+    def __init__(self, spark: SparkSession, weights: np.ndarray, stretch: int, parts: list[tuple[int, np.ndarray]]):
+        self.stretch, self.items = stretch, [item for item, _ in parts]
+        own = np.unique(np.concatenate([part for _, part in parts]))
         # The place of each word of the block among the group's own; the last one stands for all others.
         self.place = np.full(len(weights) + 1, len(own), np.int32)
         self.place[own] = np.arange(len(own))
-        texts = spark.createDataFrame([(items.texts[j],) for j in chosen], "text string").coalesce(2)
-        space = latent_space(texts, items.vocabulary[own], weights[own]) * weights[own, None]
+        rows = spark.createDataFrame([(self.place[part].tolist(),) for _, part in parts], "words array<int>").coalesce(2)
+        space = latent_space(rows, weights[own]) * weights[own, None]
         self.space = np.append(space, np.zeros((1, space.shape[1])), axis=0).astype(np.float32)
-        norms = np.array([np.sqrt((np.bincount(items.words[j], weights[items.words[j]]) ** 2).sum()) for j in chosen])
-        latent = np.array([self.space[self.place[items.words[j]]].sum(axis=0) for j in chosen])
-        self.latent = (latent / np.maximum(norms, 1e-9)[:, None]).astype(np.float32)
+        self.norms = np.maximum([np.sqrt((np.bincount(part, weights[part]) ** 2).sum()) for _, part in parts], 1e-9)
+        self.least = min((weights[part] ** 2).sum() for _, part in parts)
+        latent = np.array([self.space[self.place[part]].sum(axis=0) for _, part in parts])
+        self.latent = (latent / self.norms[:, None]).astype(np.float32)
 
 
 def _search(docs: DataFrame, block: DataFrame) -> DataFrame:
     items = Passages(block.collect())
     often, n_docs = _document_frequencies(docs, items.vocabulary)
     weights = np.log((n_docs + 1) / (often + 0.5))
-    groups = [Group(docs.sparkSession, items, weights, np.arange(k, min(k + DIMENSIONS, len(items.ids))))
-              for k in range(0, len(items.ids), DIMENSIONS)]
+    groups = [Group(docs.sparkSession, weights, stretch, parts[k:k + DIMENSIONS])
+              for stretch, parts in _parts(items.words).items() for k in range(0, len(parts), DIMENSIONS)]
     model = docs.sparkSession.sparkContext.broadcast((items, weights, groups))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,29 +206,33 @@ def _search(docs: DataFrame, block: DataFrame) -> DataFrame:
             at = _find(items.vocabulary, hashes)
             ends = np.cumsum(np.bincount(row, minlength=n))
             begins = np.append(0, ends[:-1])
-            # Stretches start at every STEP words of each row; the last of a row may be shorter.
-            many = np.where(ends > begins, np.maximum(0, -(-(ends - begins - STRETCH) // STEP)) + 1, 0)
-            owner = np.repeat(np.arange(n), many)
-            first = begins[owner] + STEP * (np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many))
-            last = np.minimum(first + STRETCH, ends[owner])
             own = np.append(0, np.cumsum(squares[at]))
-            norm = own[last] - own[first]
-            hits = []
+            hits, stretch = [], 0
             for group in groups:
+                if group.stretch != stretch:
+                    stretch = group.stretch
+                    # Stretches start at every half stretch of each row; the last of a row may be shorter.
+                    step = stretch // 2
+                    many = np.where(ends > begins, np.maximum(0, -(-(ends - begins - stretch) // step)) + 1, 0)
+                    owner = np.repeat(np.arange(n), many)
+                    first = begins[owner] + step * (np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many))
+                    last = np.minimum(first + stretch, ends[owner])
+                    norm = own[last] - own[first]
                 none = len(group.space) - 1
                 word = group.place[at]
                 shared = np.append(0, np.cumsum(np.where(word < none, squares[at], 0)))
                 # The cosine is at most the share of the stretch's length that lies on words of passages.
-                some = np.flatnonzero(shared[last] - shared[first] >= LEAST_COSINE**2 * norm)
+                some = np.flatnonzero(shared[last] - shared[first] >= LEAST_COSINE**2 * np.minimum(norm, group.least))
                 for begin in range(0, len(some), 2000):
                     chosen = some[begin:begin + 2000]
                     vectors = np.zeros((len(chosen), group.space.shape[1]), np.float32)
-                    for k in range(STRETCH):
+                    for k in range(stretch):
                         place = first[chosen] + k
                         vectors += group.space[np.where(place < last[chosen], word[np.minimum(place, len(at) - 1)], none)]
-                    near = vectors @ group.latent.T / np.sqrt(norm[chosen])[:, None]
-                    for i, j in zip(*np.nonzero(near >= LEAST_COSINE)):
-                        k, item = chosen[i], group.chosen[j]
+                    along, length = vectors @ group.latent.T, np.sqrt(norm[chosen])[:, None]
+                    # Rare words around a copy lengthen the stretch, but must not hide a part of common words.
+                    for i, j in zip(*np.nonzero(along >= LEAST_COSINE * np.minimum(length, group.norms))):
+                        k, item = chosen[i], group.items[j]
                         target = items.words[item].tolist()
                         reach = len(target)
                         region = at[max(begins[owner[k]], first[k] - reach):min(ends[owner[k]], last[k] + reach)].tolist()
@@ -221,7 +241,7 @@ def _search(docs: DataFrame, block: DataFrame) -> DataFrame:
                             answer = set(items.answers[item].tolist())
                             if common < PARAPHRASE or len(answer.intersection(region)) < ANSWER * len(answer):
                                 continue
-                        hits.append((int(owner[k]), items.ids[item], float(near[i, j]), common))
+                        hits.append((int(owner[k]), items.ids[item], float(along[i, j] / length[i, 0]), common))
             rows, ids, cosines, shares = zip(*hits) if hits else ((), (), (), ())
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()),

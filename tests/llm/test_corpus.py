@@ -184,6 +184,14 @@ def test_copies_are_found_for_thousands_of_passages(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(k, k) for k, _ in rows}
 
 
+def test_copies_of_short_and_long_passages_are_found(spark):
+    passages = [prose(5000 + k, n) for k, n in enumerate((3, 4, 6, 8, 10, 100, 400, 900) * 5)]
+    benchmark = spark.createDataFrame([*enumerate(passages)], "item_id long, text string")
+    rows = [(k, prose(9000 + k, 40 + k) + " " + p + " " + prose(8000 + k, 40)) for k, p in enumerate(passages)]
+    found = contamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(k, k) for k, _ in rows} <= {(r["doc_id"], r["item_id"]) for r in found}
+
+
 def test_main_text_of_unseen_layout(spark):
     page = """<html><head><title>T</title></head><body><div class="sidebar">S</div><article><h1>A &amp;
     B</h1><p>One<b>two</b> three.<p>Four<div class="comments"><p>C</p></div></article><form>F</form><script>x("</p>")</script></body>"""
