@@ -4,7 +4,8 @@ Benchmark passages become TF-IDF vectors, and a distributed randomised singular
 gives the latent space they lie in, one for each group of at most as many passages as it has
 dimensions, so that no passage loses length there.  Long passages are cut into parts, and every stretch
 of every document is compared with all parts of about its length.  A candidate is confirmed by the longest common subsequence of words; one
-that is only similar must also hold the words of the passage's answer, its last sentence.
+that is only similar must also hold the words of the passage's answer: its last sentence, or the closing
+words if it has only one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ DIMENSIONS, SPARE = 256, 16
 LEAST_COSINE = 0.35
 # Share of a passage's words, in order, that makes a copy; that makes a paraphrase if the answer is there too.
 COPY, PARAPHRASE, ANSWER = 0.8, 0.55, 0.8
+# The answer of a passage of one sentence: so many closing words, but at most a quarter of it.
+CLOSING = 5
 # Characters of passages that are searched for in one pass over the documents.
 BLOCK_CHARS = 1_000_000
 
@@ -60,9 +63,10 @@ class Passages:
         hashes, row, n = _hashed_words(pa.array(texts, pa.string()))
         self.vocabulary = np.unique(hashes)
         self.words = np.split(_find(self.vocabulary, hashes), np.cumsum(np.bincount(row, minlength=n))[:-1])
-        last = [[s for s in re.split(r"[.!?]+\s*", t) if s.strip()][-1:] or [""] for t in texts]
-        hashes, row, n = _hashed_words(pa.array([s[0] for s in last], pa.string()))
-        self.answers = np.split(_find(self.vocabulary, hashes), np.cumsum(np.bincount(row, minlength=n))[:-1])
+        sentences = [[s for s in re.split(r"[.!?]+\s*", t) if s.strip()] for t in texts]
+        hashes, row, n = _hashed_words(pa.array([s[-1] if s else "" for s in sentences], pa.string()))
+        last = np.split(_find(self.vocabulary, hashes), np.cumsum(np.bincount(row, minlength=n))[:-1])
+        self.answers = [w if len(s) > 1 else w[-max(1, min(CLOSING, len(w) // 4)):] for s, w in zip(sentences, last)]
 
 
 def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:

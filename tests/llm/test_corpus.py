@@ -192,6 +192,18 @@ def test_copies_of_short_and_long_passages_are_found(spark):
     assert {(k, k) for k, _ in rows} <= {(r["doc_id"], r["item_id"]) for r in found}
 
 
+def test_reworded_passage_of_one_sentence_is_found(spark):
+    passage = prose(700, 30)
+    changed = passage.split()
+    changed[1:24:3] = ["other"] * len(changed[1:24:3])
+    unanswered = [*changed[:25], *["other"] * 5]
+    rows = [(k, prose(70 + k, 30) + " " + " ".join(w) + " " + prose(80 + k, 30)) for k, w in enumerate((changed, unanswered))]
+    rows += [(k, prose(k, 60)) for k in range(100, 160)]
+    benchmark = spark.createDataFrame([(5, passage + ".")], "item_id long, text string")
+    found = contamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(0, 5)]
+
+
 def test_main_text_of_unseen_layout(spark):
     page = """<html><head><title>T</title></head><body><div class="sidebar">S</div><article><h1>A &amp;
     B</h1><p>One<b>two</b> three.<p>Four<div class="comments"><p>C</p></div></article><form>F</form><script>x("</p>")</script></body>"""
