@@ -1,10 +1,10 @@
 """Stupid-backoff scores of documents under a bigram model of their own corpus.
 
-The bigrams of all documents are one relation ``(gram, document)``, partitioned by the gram's hash.
-In each partition the count table is the relation grouped by gram; it is joined back to the
-relation, every occurrence gets its score, and the scores are summed for each document.  One row
-would cost far more than the few bytes that an occurrence needs, so the relation is stored as
-arrays: one row for each block of documents and hash partition.
+Words and bigrams are 64-bit hashes, and all of them are counted, however rare.  Each block of
+documents sends every word and bigram it has once, with its count in the block, to the partition of the
+hash.  There the counts of all blocks are summed, and each block gets the sums of what it sent.  So a
+frequent bigram costs a partition one entry for each block, not one for each occurrence, and no
+task holds the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -17,79 +17,85 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.llm.arrays import slices, span_hashes, staged, text_bytes, words
+from sellthrough.llm.arrays import mix, slices, span_hashes, text_bytes, words
 
 BACKOFF = 0.4
 # A bigram seen less often backs off to its word.
 LEAST_COUNT = 2
-# Words below this share of all words are one unknown word, so that the vocabulary has at most
-# ``1 / LEAST_SHARE`` words whatever the size of the corpus.
-LEAST_SHARE = 4e-6
 BLOCK_BYTES = 4_000_000
-COUNTED_TOGETHER = 1_000_000
+# Counted like words: the starts of documents, and all words.
+_START, _ALL = np.uint64(0), np.uint64(1)
 
 
-def _count(values: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(values)
-    values, n = values[order], n[order]
-    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
-    return values[first], np.add.reduceat(n, first) if len(first) else n
+def _sums(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each key, the sum of ``n`` over all places that have it."""
+    if not len(keys):
+        return n
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    found = np.empty(len(keys), np.int64)
+    found[order] = np.repeat(np.add.reduceat(n[order], first), np.diff(np.append(first, len(keys))))
+    return found
 
 
-def word_counts(docs: DataFrame, buckets: int) -> DataFrame:
-    """``word, n``: how often each word, by its hash, occurs in ``docs(text)``.
+def _pack(values: np.ndarray, base: int = 0) -> bytes:
+    """A base and the integers on top of it, in as few bytes each as the largest needs, equal ranks side by side, compressed."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return base.to_bytes(8, "little") + len(values).to_bytes(8, "little") + bytes([width]) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
-    Words that cannot have ``LEAST_SHARE`` of all words, because they have less of those in their hash
-    partition, are left out; a row without a word has the number of all words of its partition.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        edges = np.array([k * 2**64 // buckets for k in range(buckets)], np.uint64)
+def _unpack(data: bytes) -> tuple[int, np.ndarray]:
+    size, width = int.from_bytes(data[8:16], "little"), data[16]
+    values = np.zeros((size, 8), np.uint8)
+    values[:, :width] = np.frombuffer(pa.decompress(data[17:], size * width, "zstd", asbytes=True), np.uint8).reshape(width, size).T
+    return int.from_bytes(data[:8], "little"), values.view("<i8").ravel()
 
-        def total() -> pa.RecordBatch:
-            keys, n = _count(*(np.concatenate(v) for v in zip(*held)))
-            cuts = np.append(np.searchsorted(keys, edges), len(keys)).tolist()
-            parts = [(keys[a:b].tobytes(), n[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:])]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(buckets, dtype=np.int32)), *(pa.array(v, pa.binary()) for v in zip(*parts))], ["bucket", "words", "counts"])
 
-        for batch in slices(batches):
-            x, at = text_bytes(batch.column("text"))
-            starts, ends, _ = words(x, at)
-            hashes = span_hashes(x, starts, ends)
-            held.append(_count(hashes, np.ones(len(hashes), np.int64)))
-            size += len(held[-1][0])
-            if size > COUNTED_TOGETHER:
-                yield total()
-                held, size = [], 0
-        if held:
-            yield total()
-
-    def merge(table: pa.Table) -> pa.Table:
-        keys, n = _count(*(np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("words", np.uint64), ("counts", np.int64))))
-        total = int(n.sum())
-        some = n >= LEAST_SHARE * total
-        return pa.table({"word": pa.array([None, *keys[some].view(np.int64).tolist()], pa.int64()), "n": np.append(total, n[some])})
-
-    texts = docs.select(F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(count, "bucket int, words binary, counts binary").groupBy("bucket").applyInArrow(merge, "word long, n long")
+def _hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """``_START``, ``_ALL``, each word's hash and then each bigram's; and each row's number of words."""
+    single, double, sizes = [], [], []
+    for piece in slices(iter([batch])):
+        x, at = text_bytes(piece.column("text"))
+        starts, ends, row = words(x, at)
+        word = span_hashes(x, starts, ends)
+        before = np.append(_START, word[:-1])[:len(word)]
+        before[np.append(True, row[1:] != row[:-1])[:len(row)]] = _START
+        single.append(word)
+        double.append(mix(before, word))
+        sizes.append(np.bincount(row, minlength=len(piece)))
+    return np.concatenate([[_START, _ALL], *single, *double]), np.concatenate(sizes)
 
 
-def _pack(values: np.ndarray, base: int = 0) -> bytes:
-    """A base and the integers on top of it, in as few bytes each as the largest needs, equal ranks side by side."""
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return base.to_bytes(8, "little") + bytes([width]) + planes.tobytes()
+def block_counts(docs: DataFrame, buckets: int) -> DataFrame:
+    """``block, bucket, keys, counts, texts, sizes, doc_ids`` of ``docs(doc_id, text)``.
 
+    A block has a row for each bucket of hashes that it has words or bigrams in, with their hashes in order and
+    counts, and one row with its documents: their texts, compressed, and the texts' sizes.
+    """
+    schema = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
+                        ("texts", pa.binary()), ("sizes", pa.list_(pa.int64())), ("doc_ids", pa.list_(pa.int64()))])
 
-def _unpack(data: bytes) -> tuple[int, np.ndarray]:
-    if not data:
-        return 0, np.zeros(0, np.int64)
-    planes = np.frombuffer(data, np.uint8, offset=9).reshape(data[8], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, :data[8]] = planes.T
-    return int.from_bytes(data[:8], "little"), values.view("<i8").ravel()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.array([k * 2**64 // buckets for k in range(buckets)], np.uint64)
+        part, number = TaskContext.get().partitionId(), 0
+        for batch in slices(batches, most=BLOCK_BYTES):
+            hashes, n_words = _hashes(batch)
+            keys, n = np.unique(hashes, return_counts=True)
+            n[:2] = len(batch), n_words.sum()
+            cuts = np.append(np.searchsorted(keys, edges), len(keys)).tolist()
+            block = part << 32 | number
+            rows = [(block, k, _pack(np.diff(keys[a:b], prepend=keys[a]), int(keys[a])), _pack(n[a:b]), None, None, None)
+                    for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+            x, at = text_bytes(batch.column("text"))
+            texts = pa.compress(x.tobytes(), "zstd", asbytes=True)
+            rows.append((block, block % buckets, None, None, texts, np.diff(at).tolist(), batch.column("doc_id").to_pylist()))
+            number += 1
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+
+    return docs.mapInArrow(
+        count, "block long, bucket int, keys binary, counts binary, texts binary, sizes array<long>, doc_ids array<long>")
 
 
 def document_scores(docs: DataFrame) -> DataFrame:
@@ -101,79 +107,39 @@ def document_scores(docs: DataFrame) -> DataFrame:
     logarithms.  Texts without words, and nulls, have 0 words, score 0 and no perplexity.  Rows that
     repeat an id are scored one by one.
     """
-    spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = staged(word_counts(docs, buckets), "word-counts")
-    total = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
-    found = counts.where(F.col("word").isNotNull() & (F.col("n") >= max(1.0, total * LEAST_SHARE))).toPandas()
-    known = found["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(known)
-    known, often = known[order], found["n"].to_numpy(np.int64)[order]
-    size = len(known)
-    # Numbers of words: the known ones, the unknown word, a document's start.
-    often = np.append(often, [max(1, total - int(often.sum())), max(1, docs.count())])
-    model = spark.sparkContext.broadcast((known, often))
-
-    def bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = model.value[0]
-        part, number = TaskContext.get().partitionId(), 0
-        for batch in slices(batches, most=BLOCK_BYTES):
-            grams, owners, sizes, n_docs = [], [], [], 0
-            for piece in slices(iter([batch])):
-                x, at = text_bytes(piece.column("text"))
-                starts, ends, row = words(x, at)
-                hashes = span_hashes(x, starts, ends)
-                word = np.minimum(np.searchsorted(known, hashes), max(0, size - 1))
-                word = np.where(known[word] == hashes, word, size) if size else np.zeros(len(hashes), np.int64)
-                before = np.append(size + 1, word[:-1])[:len(word)]
-                before[np.append(True, row[1:] != row[:-1])[:len(row)]] = size + 1
-                grams.append(before * (size + 2) + word)
-                owners.append(row + n_docs)
-                sizes.append(np.bincount(row, minlength=len(piece)))
-                n_docs += len(piece)
-            gram, owner = np.concatenate(grams), np.concatenate(owners)
-            bucket = (gram * 0x9E3779B1 >> 12) % buckets
-            order = np.lexsort((gram, bucket))
-            gram, owner, bucket = gram[order], owner[order], bucket[order]
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-            block = part << 32 | number
-            rows = [(block, k, _pack(np.diff(gram[a:b], prepend=gram[a]), int(gram[a])), _pack(owner[a:b]), n_docs, None, None)
-                    for k, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
-            # What is known of the documents themselves travels with a row of its own.
-            rows.append((block, block % buckets, b"", b"", n_docs, batch.column("doc_id").to_pylist(), np.concatenate(sizes).tolist()))
-            number += 1
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    schema = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("grams", pa.binary()), ("owners", pa.binary()),
-                        ("n_docs", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int64()))])
-    sums = pa.schema([("block", pa.int64()), ("scores", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int64()))])
+    def add_up(table: pa.Table) -> pa.Table:
+        counted = np.flatnonzero(table["keys"].is_valid().to_numpy())
+        keys = []
+        for data in table["keys"].take(pa.array(counted)).to_pylist():
+            base, steps = _unpack(data)
+            keys.append(np.uint64(base) + np.cumsum(steps.view(np.uint64)))
+        n = [_unpack(data)[1] for data in table["counts"].take(pa.array(counted)).to_pylist()]
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        sums: list[bytes | None] = [None] * len(table)
+        if keys:
+            for k, found in zip(counted.tolist(), np.split(_sums(np.concatenate(keys), np.concatenate(n)), cuts)):
+                sums[k] = _pack(found)
+        return table.drop_columns(["keys", "counts"]).add_column(2, "counts", pa.array(sums, pa.binary()))
 
     def score(table: pa.Table) -> pa.Table:
-        often = model.value[1]
-        rows = table.to_pylist()
-        grams = [base + np.cumsum(steps) for base, steps in (_unpack(r["grams"]) for r in rows)]
-        kinds, at, n = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
-        before, word = kinds // (size + 2), kinds % (size + 2)
-        value = np.where(n >= LEAST_COUNT, n / often[before], BACKOFF * often[word] / max(1, total))
-        value, made, first = np.log(value), [], 0
-        for row, gram in zip(rows, grams):
-            scores = np.bincount(_unpack(row["owners"])[1], value[at[first:first + len(gram)]], row["n_docs"])
-            first += len(gram)
-            made.append({"block": row["block"], "scores": scores.tobytes(), "doc_ids": row["doc_ids"], "n_words": row["n_words"]})
-        return pa.Table.from_pylist(made, sums)
-
-    def add_up(table: pa.Table) -> pa.Table:
-        score, about = 0, None
-        for batch in table.to_batches(max_chunksize=64):
-            for row in batch.to_pylist():
-                score = score + np.frombuffer(row["scores"])
-                about = row if row["doc_ids"] is not None else about
-        return pa.table({"doc_id": pa.array(about["doc_ids"], pa.int64()), "n_words": pa.array(about["n_words"], pa.int64()),
-                         "log_score": pa.array(score, pa.float64())})
+        rows = sorted(table.to_pylist(), key=lambda r: (r["texts"] is not None, r["bucket"]))
+        about = rows.pop()
+        at = np.append(0, np.cumsum(about["sizes"]))
+        data = pa.py_buffer(pa.decompress(about["texts"], int(at[-1]), "zstd", asbytes=True))
+        texts = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int64)), data])
+        hashes, n_words = _hashes(pa.record_batch({"text": texts}))
+        n = np.concatenate([_unpack(r["counts"])[1] for r in rows])
+        single, double = np.split(n[np.unique(hashes, return_inverse=True)[1][2:]], 2)
+        before = np.append(n[0], single[:-1])[:len(single)]
+        before[(np.cumsum(n_words) - n_words)[n_words > 0]] = n[0]
+        value = np.log(np.where(double >= LEAST_COUNT, double / before, BACKOFF * single / max(1, n[1])))
+        return pa.table({"doc_id": pa.array(about["doc_ids"], pa.int64()), "n_words": pa.array(n_words, pa.int64()),
+                         "log_score": np.bincount(np.repeat(np.arange(len(n_words)), n_words), value, len(n_words))})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    relation = texts.mapInArrow(
-        bigrams, "block long, bucket int, grams binary, owners binary, n_docs long, doc_ids array<long>, n_words array<long>")
-    scored = relation.groupBy("bucket").applyInArrow(score, "block long, scores binary, doc_ids array<long>, n_words array<long>")
-    summed = scored.groupBy("block").applyInArrow(add_up, "doc_id long, n_words long, log_score double")
-    return summed.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))
+    summed = block_counts(texts, buckets).groupBy("bucket").applyInArrow(
+        add_up, "block long, bucket int, counts binary, texts binary, sizes array<long>, doc_ids array<long>")
+    scored = summed.groupBy("block").applyInArrow(score, "doc_id long, n_words long, log_score double")
+    return scored.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))

@@ -146,6 +146,13 @@ def test_backoff_scores_equal_plain_counts(docs, texts):
         assert r["n_words"] == len(s) and r["log_score"] == pytest.approx(score)
 
 
+def test_rare_words_of_a_large_corpus_keep_their_counts(spark):
+    rows = [(k, " ".join(f"w{k}x{i}" for i in range(10_000))) for k in range(30)] + [(30, "w1x1 w2x2 w1x1")]
+    found = {r["doc_id"]: r["log_score"] for r in backoff.document_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0] == pytest.approx(10_000 * math.log(0.4 / 300_003))
+    assert found[30] == pytest.approx(math.log(0.4 * 3 / 300_003) * 2 + math.log(0.4 * 2 / 300_003))
+
+
 def test_language_of_unseen_texts(spark):
     kinds = {"x": "ka lo mi ter un", "y": "sch ung ei ber aus"}
     rows = [(k, prose(k, 50, kinds[lang]), lang) for k in range(40) for lang in kinds]
