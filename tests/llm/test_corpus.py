@@ -153,6 +153,13 @@ def test_rare_words_of_a_large_corpus_keep_their_counts(spark):
     assert found[30] == pytest.approx(math.log(0.4 * 3 / 300_003) * 2 + math.log(0.4 * 2 / 300_003))
 
 
+def test_frequent_bigrams_are_sent_once_a_block(spark):
+    rows = spark.createDataFrame([(k, "a b " * 50_000) for k in range(4)], "doc_id long, text string").coalesce(1)
+    sent = [backoff._unpack(r["counts"])[1] for r in backoff.block_counts(rows, 8).where("keys is not null").collect()]
+    # Document starts, all words, two words and three bigrams.
+    assert sorted(np.concatenate(sent).tolist()) == [4, 4, 199_996, 200_000, 200_000, 200_000, 400_000]
+
+
 def test_language_of_unseen_texts(spark):
     kinds = {"x": "ka lo mi ter un", "y": "sch ung ei ber aus"}
     rows = [(k, prose(k, 50, kinds[lang]), lang) for k in range(40) for lang in kinds]
