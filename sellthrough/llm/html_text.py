@@ -27,6 +27,8 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                     "q ruby rt s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements without text for readers.
 _SILENT = frozenset("script style head title noscript template svg math textarea select button iframe object canvas".split())
+# What can stand in a page's head; anything else ends it where the closing tag was left out.
+_HEAD = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # What an opening tag ends where the closing tag was left out.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -67,7 +69,10 @@ class _Tree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.silent:
-            if tag == self.silent[-1]:
+            in_head = self.silent[-1] == "head"
+            if in_head and tag not in _HEAD:
+                self.silent = []
+            elif tag == self.silent[-1] or in_head and tag in _SILENT:
                 self.silent.append(tag)
             elif tag == "body":
                 self.silent = []
@@ -101,6 +106,8 @@ class _Tree(HTMLParser):
         if self.silent:
             if tag == self.silent[-1]:
                 self.silent.pop()
+            elif tag == "head" == self.silent[0]:
+                self.silent = []
             return
         if tag in _INLINE:
             self.links -= tag == "a" and self.links > 0
@@ -113,6 +120,8 @@ class _Tree(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.silent[-1:] == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             self.words.append(data)
             if self.links:

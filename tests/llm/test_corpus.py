@@ -226,6 +226,12 @@ def test_main_text_of_unseen_layout(spark):
     assert {r["page_id"]: r["text"] for r in found} == {1: "A & B Onetwo three. Four", 2: "", 3: ""}
 
 
+def test_head_ends_without_its_closing_tag():
+    head = "<html><head><meta charset=x><title>T</title><noscript><img src=y>N</noscript><style>p {}</style>"
+    for page in (head + "<p>One two", head + "One two", head + "</head><p>One two", head + "<body><p>One two"):
+        assert [t for t in html_text._Tree(page).text if t] == ["One two"]
+
+
 def test_quality_rules_reject_noise(spark):
     rows = [(k, prose(k, 60)) if k % 2 else (k, prose(k, 60).replace(" ", "### ")) for k in range(200)]
     table = spark.createDataFrame([*rows, (500, None), (501, "")], "doc_id long, text string")
