@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellthrough.llm import backoff, contamination, digests, html_text, langid, packing, quality, repeats, simhash, token_files
+from sellthrough.llm import alignment, backoff, close_vectors, contamination, digests, html_text, langid, packing, quality, repeats, simhash, token_files
 from sellthrough.llm.arrays import staged
 from sellthrough.sinks import store
 
@@ -87,3 +87,15 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Which benchmark passages occur in which documents."""
     return contamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates, and the smallest id that they lead to."""
+    found = close_vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary overlap in each document."""
+    return alignment.aligned_documents(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                       tokenizer_file("piece_bpe_32k.model"))

@@ -1,8 +1,8 @@
 """Whole texts as token ids of a fixed vocabulary.
 
-Byte-pair merges never cross the borders of a tokenizer's pre-tokens, and a
-space before a word is such a border.  So each distinct piece between borders
-is encoded by the tokenizer once per worker and its ids are reused.
+Byte-pair merges never cross the borders of a tokenizer's pre-tokens, and a lone space or line break
+before a word is such a border.  So each distinct piece between borders is encoded once per worker
+and its ids are reused.
 """
 
 from __future__ import annotations
@@ -14,9 +14,20 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Distinct pieces a worker remembers; the first it meets are mostly the frequent ones.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
+# New pieces are encoded so many at a time, as one text, which costs less than one by one.
+JOINED = 50
 _SPACES = re.compile(r"\s\s")
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_BORDER = re.compile(r"(?<=\S)(?=[ \n]\S)")
+
+
+def pieces(text: str) -> list[str]:
+    """``text`` cut before each space or line break that stands alone between other characters."""
+    if "\0" in text:
+        return [text]
+    if _SPACES.search(text):
+        return _BORDER.sub("\0", text).split("\0")
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
 class Encoder:
@@ -34,31 +45,48 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.keeps_spaces = keeps_spaces
         self.known: dict[str, bytes] = {"": b""}
-        self.ends = {c: np.array(self.tokenizer.encode(c, add_special_tokens=False).ids, "<u4").tobytes() for c in ".,"}
+        if keeps_spaces:
+            # A byte-level token has one character for each byte.
+            self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+            for token, i in self.tokenizer.get_vocab().items():
+                self.sizes[i] = len(token)
+        else:
+            (self.bar,) = self.tokenizer.encode("|", add_special_tokens=False).ids
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _joins(self, piece: str) -> bool:
+        """Whether the piece keeps its tokens between other such pieces."""
+        if self.keeps_spaces:
+            return piece[0] in " \n" and not piece[1:2].isspace() and not piece[-1].isspace()
+        return "|" not in piece
 
-    def pieces(self, text: str) -> list[str]:
-        if not self.keeps_spaces:
-            return text.replace("\n", " ").split(" ")
-        if "\0" in text:
-            return [text]
-        if _SPACES.search(text):
-            return _LONE_SPACE.sub("\0 ", text).split("\0")
-        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+    def encode_pieces(self, new: list[str]) -> dict[str, bytes]:
+        """The ids of each piece, from texts of many pieces."""
+        joined = [p for p in new if self._joins(p)]
+        alone = [p for p in new if not self._joins(p)]
+        found = dict(zip(alone, (ids.tobytes() for ids in self._ids(alone))))
+        parts = [joined[at:at + JOINED] for at in range(0, len(joined), JOINED)]
+        for part, ids in zip(parts, self._ids([("" if self.keeps_spaces else " | ").join(part) for part in parts])):
+            if self.keeps_spaces:
+                ends = np.cumsum([len(p.encode()) for p in part])
+                cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
+                starts = np.append(0, cuts[:-1])
+            else:
+                bars = np.flatnonzero(ids == self.bar)
+                starts, cuts = np.append(0, bars + 1), np.append(bars, len(ids))
+            data = ids.tobytes()
+            found.update((p, data[4 * a:4 * b]) for p, a, b in zip(part, starts.tolist(), cuts.tolist()))
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self.pieces(t or "") for t in texts]
-        new = set().union(*cut).difference(self.known)
-        # A full stop or comma behind a letter is a pre-token of its own, so the word may be known without it.
-        ended = [p for p in new if p[-1] in self.ends and p[:-1] in self.known and p[-2:-1].isalpha()]
-        for piece in ended:
-            self.known[piece] = self.known[piece[:-1]] + self.ends[piece[-1]]
-        added = new
-        new = list(new.difference(ended))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        encoded = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        cut = [pieces(t or "") if self.keeps_spaces else (t or "").replace("\n", " ").split(" ") for t in texts]
+        new = self.encode_pieces(list(set().union(*cut).difference(self.known)))
+        self.known.update(new)
+        encoded = [b"".join(map(self.known.__getitem__, some)) for some in cut]
         if len(self.known) > REMEMBERED:
-            for piece in added:
+            for piece in new:
                 del self.known[piece]
         return encoded
 
