@@ -32,6 +32,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return store.stage(df, store.fresh_folder(df.sparkSession, name))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but ``doc_id`` and ``text`` renamed by their place, so that no added name clashes.
+
+    ``toDF(*docs.columns)`` brings the names back.
+    """
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)])
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column and the ``len + 1`` row offsets; null is empty."""
     if column.null_count:

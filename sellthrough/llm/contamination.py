@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellthrough.llm.arrays import slices, span_hashes, text_bytes, words
+from sellthrough.llm.arrays import numbered, slices, span_hashes, text_bytes, words
 
 # Words of the longest and the shortest stretches; each begins half a stretch after the one before.
 STRETCH, SHORTEST = 32, 2
@@ -258,4 +258,4 @@ def _search(docs: DataFrame, block: DataFrame) -> DataFrame:
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no passage of ``benchmark``."""
     found = contaminated(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    return numbered(docs).join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti").toDF(*docs.columns)

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.llm.arrays import SMALL_SLICE_BYTES, slices, span_hashes, staged, text_bytes, words
+from sellthrough.llm.arrays import SMALL_SLICE_BYTES, numbered, slices, span_hashes, staged, text_bytes, words
 
 # Labelled documents that a model is fitted on at most.
 TRAINING_ROWS = 20_000
@@ -137,8 +137,6 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFra
 
     Every row is judged by its text alone, empty and null texts too.
     """
-    # The statistics are joined to the labels, not the texts, which are far larger.
-    statistics = staged(with_statistics(docs.select("doc_id", "text")).drop("text"), "text-statistics")
-    score = fit_score(labelled_statistics(statistics, labels))
-    names = docs.columns
-    return with_statistics(docs).where(score >= least).select(*names)
+    measured = staged(with_statistics(numbered(docs)), "text-statistics")
+    score = fit_score(labelled_statistics(measured.select("doc_id", *STATISTICS), labels))
+    return measured.where(score >= least).drop(*STATISTICS).toDF(*docs.columns)

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.llm.arrays import slices, staged
+from sellthrough.llm.arrays import numbered, slices, staged
 from sellthrough.llm.components import connected_components
 
 HASH_SEED = 42
@@ -153,11 +153,9 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Da
     """
     groups = near_duplicates(docs, shingle, distance)
     kept = staged(groups.where("doc_id <=> component_id").select("doc_id").distinct(), "kept-ids")
-    left = docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept"))).drop("_kept")
-    text = F.xxhash64("text").alias("_text")
-    names = docs.columns
+    left = numbered(docs).join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept"))).drop("_kept")
     return (
-        left.withColumn("_text", text)
+        left.withColumn("_text", F.xxhash64("text"))
         .selectExpr("*", "row_number() over (partition by doc_id, _text order by doc_id) as _copy")
-        .where("_copy = 1").select(*names)
+        .where("_copy = 1").drop("_text", "_copy").toDF(*docs.columns)
     )
