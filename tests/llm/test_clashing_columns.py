@@ -12,7 +12,7 @@ def test_filters_keep_clashing_columns(spark):
     for name in ("_kept", "_text", "_copy", "_found", "stat_words", "class"):
         docs = docs.withColumn(name, F.concat(F.lit("own "), "mark"))
     labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, label int")
-    benchmark = spark.createDataFrame([("a", "a passage that stands in none of the texts at all")], "item_id string, text string")
+    benchmark = spark.createDataFrame([(1, "a passage that stands in none of the texts at all")], "item_id long, text string")
     for kept in (quality.keep_good(docs, labels), simhash.keep_one_of_each(docs), contamination.without_contaminated(docs, benchmark)):
         assert kept.columns == docs.columns
         rows = kept.collect()
