@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.functions.arith import exact_sum, safe_share
+from sellthrough.operators.columns import drop_columns
 from sellthrough.operators.rollup import street_rows
 from sellthrough.schema import (
     DISCOUNTS, GROUP_DIMENSIONS, KEYS, SALES, SOURCE_ID, TIPO_VENTA,
@@ -101,7 +102,7 @@ def allocate_proportional(standard: DataFrame, groups: DataFrame,
     street = street_rows(standard).select(*KEYS, "TIPOLOGIA", *[F.col(m).alias(f"__w_{m}") for m in SALES])
     totals = street.groupBy(*KEYS).agg(*[exact_sum(f"__w_{m}").alias(_total(m)) for m in SALES])
     counts = groups.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__k"))
-    weighted = groups.drop(*DISCOUNTS).join(totals, list(KEYS)).join(counts, list(KEYS))
+    weighted = drop_columns(groups, DISCOUNTS).join(totals, list(KEYS)).join(counts, list(KEYS))
     joined = street.join(_for_split_join(weighted, "NOM_CLIENTE", "NIF"), list(KEYS))
     return joined.select(
         *[F.col(c) for c in ALLOCATED_COLUMNS if c not in SALES],

@@ -18,8 +18,7 @@ def enrich_lookup(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left join on ``TIPOLOGIA``, adding ``CANAL`` and ``SUB_CANAL``.
 
     Every matching lookup row gives a row, so duplicate typologies multiply
-    rows; no match leaves both columns null.  The lookup is broadcast after a
-    size check, so the fact rows are not shuffled.
+    rows; no match leaves both columns null.
     """
     side = (lookup.select(
         F.col("TIPOLOGIA").alias("__lk_typ"), "CANAL", "SUB_CANAL"

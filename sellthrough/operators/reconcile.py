@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.functions.arith import zero_filled
+from sellthrough.functions.text import clean_or_token
 from sellthrough.schema import (
-    REPORT_MEASURES, SALE_PURCHASE, SHEET, SHEET_PURCHASES, SOURCE_ID, TIPO_VENTA,
+    KNOWN_SHEETS, REPORT_MEASURES, SALE_PURCHASE, SHEET, SHEET_PURCHASES, SOURCE_ID, TIPO_VENTA,
 )
 
 
@@ -93,14 +94,32 @@ def reconcile_by_workbook(fact: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def prior_year_sales(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``(period, SHEET, MES, ant_cop, ant_kg, real_cop, real_kg)`` for each period of ``cuts(period, successor)``.
+
+    ``ant_*`` are the prior-year sales that the period's workbook states for a sheet and month,
+    ``real_*`` the sales in the workbook of the same month a year earlier; null if there is none.  A
+    side without rows of the sheet and month counts 0.  Each side is summed before they are joined.
+    """
+    keys = ["period", SHEET, "MES"]
+    stated, reported = {"ant_cop": "VENTA_NETA_ANT_COP", "ant_kg": "VENTA_NETA_ANT_KG"}, {"real_cop": "VENTA_NETA_COP", "real_kg": "VENTA_NETA_KG"}
+    dated = rows.where(F.col(SHEET).isin(*KNOWN_SHEETS)).join(cuts.withColumnRenamed("successor", SOURCE_ID), SOURCE_ID)
+    # Months are summed as spelled first, so that few values are cleaned.
+    spelled = dated.groupBy(*keys).agg(*[F.sum(zero_filled(m)).alias(n) for n, m in (stated | reported).items()])
+    sums = spelled.withColumn("MES", clean_or_token("MES")).groupBy(*keys).agg(*[F.sum(n).alias(n) for n in stated | reported])
+    next_year = F.concat((F.substring("period", 1, 4).cast("int") + 1).cast("string"), F.substring("period", 5, 3))
+    earlier = sums.select(next_year.alias("period"), SHEET, "MES", *reported)
+    had_earlier = cuts.select(next_year.alias("period"), F.lit(0.0).alias("none"))
+    return (
+        sums.select(*keys, *stated).join(earlier, keys, "full")
+        .join(cuts.select("period"), "period", "left_semi").join(had_earlier, "period", "left")
+        .select(*keys, *[F.coalesce(n, F.lit(0.0)).alias(n) for n in stated], *[F.coalesce(n, "none").alias(n) for n in reported])
+    )
+
+
 # The stored purchase totals as one SQL statement over the fact table registered as a view.
-STORED_PURCHASE_TOTALS_VIEW_SQL = """
-SELECT SUM(PPTO_NETO_COP) AS PPTO_NETO_COP, SUM(VENTA_NETA_COP) AS VENTA_NETA_COP,
-       SUM(VENTA_NETA_KG) AS VENTA_NETA_KG, SUM(VENTA_NETA_ANT_COP) AS VENTA_NETA_ANT_COP,
-       SUM(VENTA_NETA_ANT_KG) AS VENTA_NETA_ANT_KG, SUM(PPTO_NETO_KG) AS PPTO_NETO_KG,
-       SUM(DCTOS_ACT) AS DCTOS_ACT, SUM(PPTO_DCTOS) AS PPTO_DCTOS
-FROM {view} WHERE TIPO_VENTA = 'Compra'
-"""
+STORED_PURCHASE_TOTALS_VIEW_SQL = (
+    f"SELECT {', '.join(f'sum({m}) AS {m}' for m in REPORT_MEASURES)} FROM {{view}} WHERE {TIPO_VENTA} = '{SALE_PURCHASE}'")
 
 
 def stored_purchase_totals_sql(fact: DataFrame, view: str = "fact_rows") -> DataFrame:

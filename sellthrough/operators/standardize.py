@@ -1,8 +1,8 @@
 """Standardise the rows of the known sheets.
 
 Cleaning, zero-filling, sale-type tagging and identity remapping are all
-narrow transformations: the only joins are broadcast joins with the small,
-size-checked rule table, so this step never shuffles the sheet rows.
+narrow transformations.  The only joins are with the rule table, which Spark
+broadcasts while it is small.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.functions.arith import zero_filled
 from sellthrough.functions.text import clean_or_token
+from sellthrough.operators.columns import fill_numeric
 from sellthrough.schema import (
     DIMENSIONS, DIRECT_SHEETS, DISCOUNTS, KNOWN_SHEETS, MEASURES, REMAPPED_COLUMNS,
     SALE_COMPANY, SALE_PURCHASE, SALE_STREET, SHEET, SHEET_COLUMNS, SHEET_PURCHASES,
@@ -99,13 +99,12 @@ def standardize_sheets(rows: DataFrame, value_remaps: DataFrame) -> DataFrame:
             for c in DIMENSIONS
         ],
         *[
-            (F.when(sheet == SHEET_STREET, F.lit(0.0)).otherwise(zero_filled(m))
-             if m in DISCOUNTS else zero_filled(m)).alias(m)
+            (F.when(sheet != SHEET_STREET, F.col(m)) if m in DISCOUNTS else F.col(m)).alias(m)
             for m in MEASURES
         ],
         sale_type(sheet).alias(TIPO_VENTA),
     )
-    remapped = apply_remaps(tagged, value_remaps, only=F.col(SHEET) == SHEET_PURCHASES)
+    remapped = apply_remaps(fill_numeric(tagged), value_remaps, only=F.col(SHEET) == SHEET_PURCHASES)
     return remapped.select(*STANDARD_COLUMNS)
 
 

@@ -56,9 +56,9 @@ RELOAD_WORKBOOKS_IDEMPOTENT_SQL = LOAD_FACT_TABLE_SQL
 
 
 def planned_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact rows of the input as a lazy plan, for reports that need no stored table."""
+    """The fact rows of the input for reports that need no stored table; the text is cleaned once, into a staged table."""
     inp = Inputs(spark, folder)
-    return load_plan.build_fact(inp.sheet_rows, inp.typology_channels, inp.value_remaps)
+    return load_plan.build_fact(inp.sheet_rows, inp.typology_channels, inp.value_remaps, store.fresh_folder(spark, "work"))
 
 
 def raw_purchase_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,125 +1,70 @@
 """Incremental load of new workbooks, resumable after a stop.
 
-Files of the input folder are taken in arrival order, one arrival day per
-batch.  Each batch is written with per-workbook replacement, and only then
-recorded in a ledger of processed files.  A run stopped anywhere is simply
-run again: workbooks already in the ledger are skipped, and a batch whose
-fact rows were written but not recorded is written again, replacing its own
-earlier rows, so nothing is lost or duplicated.  Files listed but without
-sheet rows are recorded as ``empty`` and logged.
+A run loads all listed workbooks that the fact table has no rows of yet, in one job and one commit.
+The fact table's commit record is also the record of what is loaded, so a run stopped anywhere is
+simply run again: rows written before the stop never count.  Listed files without sheet rows are
+recorded as ``empty``, those without an agent sheet as ``left_out``; later runs look at them again.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from sellthrough.plans import load as load_plan
 from sellthrough.schema import SOURCE_ID
 from sellthrough.sinks import store
+from sellthrough.sinks.commits import LOADED
 from sellthrough.sources.folder import scan_folder
 from sellthrough.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("source_id", T.StringType()),
-    T.StructField("arrival_day", T.DateType()),
-    T.StructField("status", T.StringType()),
-])
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet dataset exists at ``path`` (on any file system)."""
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
-def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    if _exists(spark, ledger):
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-    return spark.createDataFrame([], LEDGER_SCHEMA)
-
-
-def pending_files(spark: SparkSession, workbook_files: DataFrame, ledger: str, target: str) -> DataFrame:
-    """Workbook files neither in the ledger nor already holding fact rows."""
-    listing = scan_folder(workbook_files).select(
-        "source_id", F.to_date(F.col("received_at")).alias("arrival_day")
-    )
-    seen = read_ledger(spark, ledger).select("source_id")
-    pending = listing.join(seen, "source_id", "left_anti")
-    if _exists(spark, target):
-        stored = store.fact_workbooks(spark, target).select(F.col(SOURCE_ID).alias("source_id"))
-        pending = pending.join(stored, "source_id", "left_anti")
-    return pending
+def pending_files(spark: SparkSession, workbook_files: DataFrame, target: str) -> DataFrame:
+    """Listed workbooks that the fact table at ``target`` has no rows of."""
+    loaded = store.fact_table(spark, target).keys().where(F.col("status") == LOADED)
+    return scan_folder(workbook_files).select("source_id", "period", "received_at").join(
+        loaded.select(F.col("key").alias("source_id")), "source_id", "left_anti")
 
 
 def load_new_files(rows: DataFrame, workbook_files: DataFrame, typology_channels: DataFrame,
-                   value_remaps: DataFrame, target: str, ledger: str, work: str,
-                   max_batches: int | None = None) -> int:
-    """Load pending workbooks, one arrival day at a time; returns the batches run.
+                   value_remaps: DataFrame, target: str, work: str, most_files: int | None = None) -> int:
+    """Load the pending workbooks; returns how many files had rows.
 
-    ``max_batches`` stops early (as an interrupted run would); a later call
-    resumes where it stopped.
+    ``most_files`` takes only the files that arrived first, for runs of limited
+    length; a later call takes the next.
     """
     spark = rows.sparkSession
-    # Frozen once, so the batches of this run do not shift as the target grows.
-    pending = store.stage(pending_files(spark, workbook_files, ledger, target), f"{work}/pending")
-    days = [r["arrival_day"] for r in pending.select("arrival_day").distinct().orderBy("arrival_day").collect()]
-    run = 0
-    for day in days:
-        if max_batches is not None and run >= max_batches:
-            break
-        batch_files = pending.where(F.col("arrival_day") == F.lit(day))
-        batch_ids = batch_files.select(F.col("source_id").alias(SOURCE_ID))
-        batch_rows = rows.join(batch_ids, SOURCE_ID, "left_semi")
-        tag = f"{work}/{day.isoformat()}"
-        loaded = load_plan.plan_load(batch_rows, typology_channels, value_remaps,
-                                     staging=tag)
-        store.replace_fact_workbooks(loaded.fact, target)
-        present = batch_rows.select(F.col(SOURCE_ID).alias("source_id")).distinct()
-        left_out = loaded.left_out.select(F.col(SOURCE_ID).alias("source_id"), F.lit(True).alias("__lo"))
-        status = (
-            batch_files.join(present.withColumn("__has", F.lit(True)), "source_id", "left")
-            .join(left_out, "source_id", "left")
-            .select(
-                "source_id", "arrival_day",
-                F.when(F.col("__has").isNull(), F.lit("empty"))
-                .when(F.col("__lo").isNotNull(), F.lit("left_out"))
-                .otherwise(F.lit("loaded")).alias("status"),
-            )
-        )
-        status.write.mode("append").parquet(ledger)
-        run += 1
-    if run:
-        empty = read_ledger(spark, ledger).where(F.col("status") == "empty").select("source_id")
-        n = empty.count()
-        if n:
-            log.warning("%d listed file(s) have no sheet rows and were skipped; see the ledger at %s",
-                        n, ledger)
-    return run
+    work = f"{work}/{uuid.uuid4().hex[:12]}"
+    pending = pending_files(spark, workbook_files, target)
+    if most_files is not None:
+        pending = pending.orderBy("received_at", "source_id").limit(most_files)
+    # Written once, so the choice does not shift while the target grows.
+    pending = store.stage(pending, f"{work}/pending")
+    batch = rows.join(pending.select(F.col("source_id").alias(SOURCE_ID)), SOURCE_ID, "left_semi")
+    loaded = load_plan.plan_load(batch, typology_channels, value_remaps, staging=work)
+    found = loaded.workbooks.count()
+    taken = pending.withColumnRenamed("source_id", "key").join(loaded.workbooks.select("key", "status"), "key", "left")
+    if pending.isEmpty():
+        return 0
+    store.replace_fact_workbooks(loaded.fact, target, taken.withColumn("status", F.coalesce("status", F.lit("empty"))))
+    empty = pending.count() - found
+    if empty:
+        log.warning("%d listed file(s) have no sheet rows and were skipped; the commit record names them", empty)
+    return found
 
 
 def incremental_load_new_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the folder's new workbooks into a fact table across an interrupted and a resumed run.
-
-    The first run stops after one arrival day; the second run resumes and
-    finishes.  Returns the stored fact rows.
-    """
+    """Load the folder's new workbooks into a fact table by a short run and one that takes the rest."""
     inp = Inputs(spark, folder)
     target = store.fresh_folder(spark, "fact")
-    ledger = f"{target}_ledger"
     work = store.fresh_folder(spark, "work")
-    args = (inp.sheet_rows, inp.workbook_files, inp.typology_channels, inp.value_remaps,
-            target, ledger, work)
-    load_new_files(*args, max_batches=1)
+    args = (inp.sheet_rows, inp.workbook_files, inp.typology_channels, inp.value_remaps, target, work)
+    load_new_files(*args, most_files=5)
     load_new_files(*args)
     return store.read_fact(spark, target)
 

@@ -29,6 +29,7 @@ from sellthrough.schema import (
     SHEET_CHAINS, SHEET_PURCHASES, SHEET_STREET, SOURCE_ID,
 )
 from sellthrough.sinks import store
+from sellthrough.sinks.commits import LOADED
 
 log = logging.getLogger(__name__)
 
@@ -72,19 +73,28 @@ def sheet_inventory(rows: DataFrame) -> DataFrame:
     )
 
 
-def left_out_workbooks(rows: DataFrame) -> DataFrame:
-    """Workbooks lacking an agent sheet, with the sheet(s) they miss."""
-    inv = sheet_inventory(rows)
+def workbook_status(rows: DataFrame) -> DataFrame:
+    """``(key, status, missing_sheet)``: each workbook, 'loaded' or 'left_out' for want of an agent sheet."""
     missing = F.concat_ws(
         ", ",
         F.when(F.col("purchases") == 0, F.lit(SHEET_PURCHASES)),
         F.when(F.col("street") == 0, F.lit(SHEET_STREET)),
     )
-    return inv.where((F.col("purchases") == 0) | (F.col("street") == 0)).select(
-        SOURCE_ID, missing.alias("missing_sheet")
+    return sheet_inventory(rows).select(
+        F.col(SOURCE_ID).alias("key"), F.when(missing == "", F.lit(LOADED)).otherwise(F.lit("left_out")).alias("status"),
+        missing.alias("missing_sheet"),
     )
 
 
+def _left_out(workbooks: DataFrame) -> DataFrame:
+    return workbooks.where(F.col("status") == "left_out").select(F.col("key").alias(SOURCE_ID), "missing_sheet")
+
+
+def left_out_workbooks(rows: DataFrame) -> DataFrame:
+    """Workbooks lacking an agent sheet, with the sheet(s) they miss."""
+    return _left_out(workbook_status(rows))
+
+
 def loadable_rows(rows: DataFrame, left_out: DataFrame | None = None) -> DataFrame:
     """Rows of workbooks that have both agent sheets.
 
@@ -120,34 +130,38 @@ def fact_rows_tagged(standard: DataFrame, lookup: DataFrame, several_groups: str
 
 @dataclass
 class Load:
-    """A planned load: the fact rows (with row family) and the left-out workbooks."""
+    """A planned load: the fact rows (with row family) and the status of each workbook."""
 
     tagged: DataFrame
-    left_out: DataFrame
+    workbooks: DataFrame
 
     @property
     def fact(self) -> DataFrame:
         return self.tagged.select(*FACT_COLUMNS)
 
+    @property
+    def left_out(self) -> DataFrame:
+        return _left_out(self.workbooks)
+
 
 def plan_load(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataFrame,
               staging: str | None = None, several_groups: str = "mean") -> Load:
     """Plan the fact rows of a batch of sheet rows.
 
     ``several_groups`` is passed to the allocation (``"mean"`` or ``"sum"``).
-    With ``staging`` set, the left-out workbooks and the standardised rows
-    are written there once and every branch (direct, street, allocation,
-    discounts, the left-out report) reads them back, instead of cleaning the
-    raw rows once per branch.
+    With ``staging`` set, a folder not used before, the workbooks' status and the
+    standardised rows are written there once and every branch (direct, street,
+    allocation, discounts, the left-out report) reads them back, instead of
+    cleaning the raw rows once per branch.
     """
-    left_out = left_out_workbooks(rows)
+    workbooks = workbook_status(rows)
     if staging is not None:
-        left_out = store.stage(left_out, f"{staging}/left_out")
-    standard = standardize_sheets(loadable_rows(rows, left_out), value_remaps)
+        workbooks = store.stage(workbooks, f"{staging}/workbooks")
+    standard = standardize_sheets(loadable_rows(rows, _left_out(workbooks)), value_remaps)
     if staging is not None:
         standard = store.stage(standard, f"{staging}/standard")
     lookup = scan_lookup(typology_channels)
-    return Load(fact_rows_tagged(standard, lookup, several_groups), left_out)
+    return Load(fact_rows_tagged(standard, lookup, several_groups), workbooks)
 
 
 def build_fact(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataFrame,
@@ -156,11 +170,11 @@ def build_fact(rows: DataFrame, typology_channels: DataFrame, value_remaps: Data
     return plan_load(rows, typology_channels, value_remaps, staging).fact
 
 
-def report_left_out(load: Load, path: str) -> DataFrame:
-    """Log how many workbooks were left out; the staged list at ``path`` names them and the sheet they miss."""
+def report_left_out(load: Load) -> DataFrame:
+    """Log how many workbooks were left out; returns them and the sheet they miss."""
     n = load.left_out.count()
     if n:
-        log.warning("%d workbook(s) left out for a missing agent sheet; see %s", n, path)
+        log.warning("%d workbook(s) left out for a missing agent sheet; the commit record names them", n)
     return load.left_out
 
 
@@ -168,22 +182,21 @@ def load_fact_table(rows: DataFrame, typology_channels: DataFrame, value_remaps:
                     target: str, work: str, several_groups: str = "mean") -> DataFrame:
     """Load a batch of sheet rows and append it to the fact table at ``target``.
 
-    ``work`` is a fresh folder for staging and the left-out report.  Loading
-    the same input twice into one target appends it twice.  Returns the
-    left-out workbooks.
+    ``work`` is a fresh folder for staging.  Loading the same input twice into
+    one target appends it twice.  Returns the left-out workbooks.
     """
     load = plan_load(rows, typology_channels, value_remaps, staging=work, several_groups=several_groups)
-    store.append_fact(load.fact, target)
-    return report_left_out(load, f"{work}/left_out")
+    store.append_fact(load.fact, target, load.workbooks)
+    return report_left_out(load)
 
 
 def reload_fact_table(rows: DataFrame, typology_channels: DataFrame, value_remaps: DataFrame,
-                    target: str, work: str, several_groups: str = "mean") -> DataFrame:
+                      target: str, work: str, several_groups: str = "mean") -> DataFrame:
     """Load a batch so that each workbook in it replaces its earlier fact rows.
 
-    Rows of workbooks not in the batch stay untouched; running it twice
-    leaves one copy.
+    A workbook that now lacks an agent sheet loses its earlier rows.  Rows of
+    workbooks not in the batch stay untouched; running it twice leaves one copy.
     """
     load = plan_load(rows, typology_channels, value_remaps, staging=work, several_groups=several_groups)
-    store.replace_fact_workbooks(load.fact, target)
-    return report_left_out(load, f"{work}/left_out")
+    store.replace_fact_workbooks(load.fact, target, load.workbooks)
+    return report_left_out(load)

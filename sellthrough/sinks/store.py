@@ -1,9 +1,9 @@
 """Fact-table and report storage.
 
-The fact table is a Parquet dataset partitioned by ``SOURCE_ID``.  Appending
-keeps the historical behaviour (a rerun adds the rows again); replacing uses
-dynamic partition overwrite, so only the workbooks being written are
-replaced and every other workbook stays untouched.
+The fact table is a Parquet dataset partitioned by load and ``SOURCE_ID``, with
+a record of commits (``sellthrough.sinks.commits``).  Appending keeps the
+historical behaviour (a rerun adds the rows again); replacing ends the earlier
+loads of the workbooks being written and leaves every other workbook untouched.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sellthrough.schema import FACT_COLUMNS, FACT_SCHEMA, SOURCE_ID
+from sellthrough.schema import FACT_SCHEMA, SOURCE_ID
+from sellthrough.sinks.commits import CommittedTable
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -50,49 +50,30 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/sellthrough/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _fact_writer(fact: DataFrame):
-    """Writer of the fact table, partitioned by workbook.
+def fact_table(spark: SparkSession, path: str) -> CommittedTable:
+    """The fact table at ``path``, partitioned and committed by workbook."""
+    return CommittedTable(spark, path, FACT_SCHEMA, SOURCE_ID, SOURCE_ID)
 
-    The rows are rebalanced by ``SOURCE_ID`` first: each workbook's rows
-    land in few, large files instead of one small file per task, and AQE
-    splits a workbook too large for one task.
-    """
-    return (
-        fact.select(*FACT_COLUMNS).hint("rebalance", SOURCE_ID)
-        .write.partitionBy(SOURCE_ID).format("parquet")
-    )
-
-
-def append_fact(fact: DataFrame, path: str) -> None:
-    """Append to the fact table, creating it if absent."""
-    _fact_writer(fact).mode("append").save(path)
 
+def append_fact(fact: DataFrame, path: str, workbooks: DataFrame | None = None) -> None:
+    """Append to the fact table, creating it if absent.
 
-def replace_fact_workbooks(fact: DataFrame, path: str) -> None:
-    """Replace, per ``SOURCE_ID`` present in ``fact``, all earlier rows of it.
-
-    Other workbooks' partitions are not touched.
+    ``workbooks`` may name, as ``(key, status, ...)``, the workbooks of the load, also those without rows.
     """
-    (
-        _fact_writer(fact)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .save(path)
-    )
+    fact_table(fact.sparkSession, path).write(fact, replace=False, keys=workbooks)
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """Read the stored fact table back with its declared schema.
+def replace_fact_workbooks(fact: DataFrame, path: str, workbooks: DataFrame | None = None) -> None:
+    """Replace all earlier rows of the load's workbooks; others are not touched.
 
-    The schema is given, so the partition column is never type-inferred (a
-    workbook named ``2024`` stays a string).
+    A workbook that ``workbooks`` names but ``fact`` has no rows of loses its earlier rows.
     """
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    fact_table(fact.sparkSession, path).write(fact, replace=True, keys=workbooks)
 
 
-def fact_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct ``SOURCE_ID`` values stored in the fact table."""
-    return read_fact(spark, path).select(SOURCE_ID).distinct()
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """Read the stored fact table back with its declared schema."""
+    return fact_table(spark, path).read()
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -100,20 +81,12 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
     Later branches read the staged columns instead of recomputing the plan,
     and a lost executor recomputes from the staged files, not from the raw
-    input.
+    input.  ``path`` must be new.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_report(report: DataFrame, path: str) -> None:
     """Overwrite a small report as one CSV file with a header row."""
     report.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-
-
-def empty_fact(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], FACT_SCHEMA)
-
-
-def cast_fact(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])

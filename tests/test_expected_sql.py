@@ -3,7 +3,7 @@
 import pytest
 
 import oracle
-from sellthrough.plans import allocation, audits, cells, fact, incremental, reports
+from sellthrough.plans import allocation, audits, cells, cuts, fact, incremental, reports
 
 JOBS = [
     (allocation, "clean_text"), (allocation, "clean_text_columns"),
@@ -34,6 +34,7 @@ JOBS = [
     (cells, "rename_columns"), (cells, "cast_columns"), (cells, "quarantine_bad_cells"),
     (cells, "header_mismatches"), (cells, "ingest_workbook_cells"),
     (cells, "scan_named_sheet"), (cells, "load_fact_from_cells"),
+    (cuts, "load_current_cuts"), (cuts, "reconcile_prior_year"),
 ]
 
 

@@ -144,38 +144,21 @@ def test_impute_covers_every_unmatched_group(spark, folder):
 def test_incremental_load_resumes_without_duplicates(spark, folder):
     inp = Inputs(spark, folder)
     target = store.fresh_folder(spark, "fact")
-    ledger = f"{target}_ledger"
     work = store.fresh_folder(spark, "work")
-    args = (inp.sheet_rows, inp.workbook_files, inp.typology_channels, inp.value_remaps,
-            target, ledger, work)
-    assert incremental.load_new_files(*args, max_batches=2) == 2
-    # a stop after the fact write but before the ledger entry: the batch is written again
-    # on the next run and replaces its own rows
-    pending = incremental.pending_files(spark, inp.workbook_files, ledger, target)
-    assert pending.count() > 0
+    args = (inp.sheet_rows, inp.workbook_files, inp.typology_channels, inp.value_remaps, target, work)
+    first = incremental.load_new_files(*args, most_files=3)
+    assert 0 < first <= 3
+    # rows of a run that stopped before its commit never count
+    partial = load_plan.plan_load(inp.sheet_rows, inp.typology_channels, inp.value_remaps)
+    store.fact_table(spark, target).write_rows(partial.fact)
+    assert incremental.pending_files(spark, inp.workbook_files, target).count() > 0
     incremental.load_new_files(*args)
     assert incremental.load_new_files(*args) == 0
     oracle.assert_same(store.read_fact(spark, target), folder, fact.LOAD_FACT_TABLE_SQL)
-    statuses = Counter(r["status"] for r in incremental.read_ledger(spark, ledger).collect())
+    statuses = Counter(r["status"] for r in store.fact_table(spark, target).keys().collect())
     assert statuses["empty"] >= 1 and statuses["loaded"] >= 1
 
 
-def test_incremental_rewrites_unrecorded_batch(spark, folder):
-    inp = Inputs(spark, folder)
-    target = store.fresh_folder(spark, "fact")
-    ledger = f"{target}_ledger"
-    work = store.fresh_folder(spark, "work")
-    first_book = inp.workbook_files.orderBy("received_at").first()["source_id"]
-    rows = inp.sheet_rows
-    # fact rows of one workbook written by an earlier run that stopped before its ledger entry
-    partial = load_plan.plan_load(rows.where(F.col("SOURCE_ID") == first_book),
-                                  inp.typology_channels, inp.value_remaps)
-    store.replace_fact_workbooks(partial.fact, target)
-    incremental.load_new_files(rows, inp.workbook_files, inp.typology_channels, inp.value_remaps,
-                               target, ledger, work)
-    oracle.assert_same(store.read_fact(spark, target), folder, fact.LOAD_FACT_TABLE_SQL)
-
-
 def test_clean_text_brute_force(spark, folder):
     got = {r["value"]: r["cleaned"] for r in allocation.clean_text(spark, folder).collect()}
     assert got and all(clean_value(v) == c for v, c in got.items())
