@@ -13,6 +13,7 @@ that of its pieces in order.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,12 +25,25 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sellthrough.llm.arrays import slices, staged
-from sellthrough.llm.tokens import REMEMBERED, encoder, pieces
+from sellthrough.llm.tokens import encoder, spans
 
+# Distinct pieces a worker remembers; the first it meets are mostly the frequent ones.
+REMEMBERED = 150_000
+_SPACES = re.compile(r"\s\s")
+_BORDER = re.compile(r"(?<=\S)(?=[ \n]\S)")
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_shared")
 DOCUMENT = "struct<doc_id: bigint, " + ", ".join(f"{c}: bigint" for c in COUNTS) + ", groups_sha256: string>"
 
 
+def pieces(text: str) -> list[str]:
+    """``text`` cut before each space or line break that stands alone between other characters."""
+    if "\0" in text:
+        return [text]
+    if _SPACES.search(text):
+        return _BORDER.sub("\0", text).split("\0")
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+
+
 class Csr(NamedTuple):
     """A sparse matrix of ones: row ``i`` has them at ``columns[starts[i]:starts[i + 1]]``."""
 
@@ -43,12 +57,6 @@ class Csr(NamedTuple):
         return Csr(starts, rows[np.argsort(self.columns, kind="stable")], len(self.starts) - 1)
 
 
-def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers ``starts[i]`` to ``starts[i] + sizes[i] - 1`` of each ``i``, one after another."""
-    before = np.cumsum(sizes) - sizes
-    return np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)
-
-
 def product_sizes(left: Csr, right: Csr) -> np.ndarray:
     """For each row of ``left`` the ones in all rows of ``right`` that it selects, repeats included."""
     total = np.append(0, np.cumsum(np.diff(right.starts)[left.columns]))
@@ -81,7 +89,7 @@ class Aligner:
         self.model = SentencePieceProcessor(model_file=piece_model)
         size = self.model.vocab_size()
         self.space = self.model.piece_to_id("▁")
-        self.written = [str(i) for i in range(max(size, len(self.encoder.sizes)))]
+        self.written = [str(i) for i in range(max(size, len(self.encoder.token_bytes)))]
         self.piece_bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
                             for i, p in enumerate(map(self.model.id_to_piece, range(size)))]
         self.piece_sizes = np.array([len(b) for b in self.piece_bytes])
@@ -99,15 +107,14 @@ class Aligner:
 
     def _add(self, new: list[str]) -> None:
         """Align pieces; one whose tokens do not spell it has no groups."""
-        encoded = self.encoder.encode_pieces([p for p in new if p])
-        a = [np.frombuffer(encoded.get(p, b""), "<u4") for p in new]
+        a, a_starts, a_sizes = self.encoder.encode_pieces([p or " " for p in new])
         b = self._piece_ids(new)
         data = [p.encode() for p in new]
         b = [ids if b"".join(map(self.piece_bytes.__getitem__, ids)) == x else [] for ids, x in zip(b, data)]
-        a = [ids if other else ids[:0] for ids, other in zip(a, b)]
-        n = np.array([[len(x), len(y)] for x, y in zip(a, b)])
-        a, b = np.concatenate(a).astype(np.int64), np.concatenate([np.array(ids, np.int64) for ids in b])
-        cover_a, cover_b = _coverage(self.encoder.sizes[a]), _coverage(self.piece_sizes[b])
+        n_b = np.array([len(ids) for ids in b])
+        n = np.stack([np.where(n_b > 0, a_sizes, 0), n_b], axis=1)
+        a, b = a[spans(a_starts, n[:, 0])].astype(np.int64), np.concatenate([np.array(ids, np.int64) for ids in b])
+        cover_a, cover_b = _coverage(self.encoder.token_bytes[a]), _coverage(self.piece_sizes[b])
         i, j = product(cover_a, cover_b.transposed())
         piece_of_a = np.repeat(np.arange(len(new)), n[:, 0])
         ends = np.intersect1d(cover_a.starts[1:], cover_b.starts[1:])

@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 1
         encode, end, step = encoder(tokenizer, False).encode, np.uint32(end_id).tobytes(), 4 * capacity
         for batch in slices(batches, most=SMALL_SLICE_BYTES):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                 ids += end
                 rows += [(doc_id, k, k * capacity, ids[at:at + step]) for k, at in enumerate(range(0, len(ids), step))]
             doc_ids, pieces, starts, data = zip(*rows)

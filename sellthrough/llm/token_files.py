@@ -120,7 +120,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                                               ["part", "first_id", "doc_ids", "lengths", "payload"])
 
         for batch in slices(batches):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                 held.append(ids + end)
                 doc_ids.append(doc_id)
                 size += len(held[-1]) // 4

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -14,6 +15,7 @@ from sellthrough.llm.tokens import Encoder
 # Made up for the test: odd white space, marks, and strings that look like special tokens.
 TEXTS = ["A plain line of text, and a plain line again.", "a  b\n c\n\nd ", "\n", " ", "x ", " x", "x\n", "é é ́ x", "▁ a", "a▁b",
          "don't <s> </s> <|endoftext|>x", "tab\tx \ty\r\nz\r\n", "日本語 テキスト。", "a\0b c", "😀 😀😀 x", "BELEDİYESİ BELEDİYESİ. İ.", "", None,
+         "a\u00a0  b \u00a0c  \u00a0d", "\u3000 x", "a\t\tb\t c\r\n\r\n", "a | b|c ||", "x\x1c  y", "Ä. ß, Σ. ΑΣ. ́x",
          "extraordinarily uncharacteristic " * 50]
 
 
@@ -89,5 +91,5 @@ def test_remembered_pieces_change_no_ids():
         plain.encode_special_tokens = True
         expected = [plain.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
         encoder = Encoder(_file(name), keeps_spaces)
-        for texts in (TEXTS, TEXTS[::-1][::-1]):
-            assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == expected
+        for _ in range(2):
+            assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(TEXTS))] == expected
