@@ -11,10 +11,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellthrough.operators import reconcile
+from sellthrough.operators import budget, reconcile, revisions
 from sellthrough.plans import load as load_plan
 from sellthrough.plans.expected_sql import LOADABLE_CTES, cols, fact_ctes, standard_ctes
-from sellthrough.schema import FACT_COLUMNS, SOURCE_ID
+from sellthrough.schema import FACT_COLUMNS, SALE_COMPANY, SALE_PURCHASE, SOURCE_ID, TIPO_VENTA
 from sellthrough.sinks import store
 from sellthrough.sinks.commits import LOADED
 from sellthrough.sources.tables import Inputs
@@ -70,12 +70,17 @@ def load_cuts(rows: DataFrame, workbook_files: DataFrame, typology_channels: Dat
     return table.keys().select(F.col("key").alias(SOURCE_ID), "status", "period", "received_at", "successor")
 
 
-def load_current_cuts(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the current workbook of each period into a new fact table and read the stored rows back."""
+def _new_fact_table(spark: SparkSession, folder: str) -> str:
+    """A new fact table with the current workbook of each period; returns its path."""
     inp = Inputs(spark, folder)
     target = store.fresh_folder(spark, "fact")
     load_cuts(inp.sheet_rows, inp.workbook_files, inp.typology_channels, inp.value_remaps, target, store.fresh_folder(spark, "work"))
-    return store.read_fact(spark, target)
+    return target
+
+
+def load_current_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the current workbook of each period into a new fact table and read the stored rows back."""
+    return store.read_fact(spark, _new_fact_table(spark, folder))
 
 
 _CUTS = LOADABLE_CTES[:LOADABLE_CTES.index("loadable AS")] + """cuts AS (
@@ -118,3 +123,46 @@ FROM lines l
 LEFT JOIN sums a ON a.period = l.period AND a.SHEET = l.SHEET AND a.MES = l.MES
 LEFT JOIN sums b ON b.period = l.earlier AND b.SHEET = l.SHEET AND b.MES = l.MES
 """
+
+
+def changes_between_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and brands whose sales or budget for past months changed from one period's workbook to the next."""
+    inp = Inputs(spark, folder)
+    workbooks = dated_workbooks(inp.sheet_rows, inp.workbook_files)
+    return revisions.revised_amounts(inp.sheet_rows, inp.value_remaps, current_cuts(workbooks), inp.month_codes)
+
+
+CHANGES_BETWEEN_CUTS_SQL = f"""
+WITH {_CUTS}, {standard_ctes("loadable")},
+sums AS (
+  SELECT period, SHEET, COD_CLIENTE, MARCA, MES, sum(VENTA_NETA_COP) AS sales, sum(PPTO_NETO_COP) AS budget
+  FROM std JOIN cuts USING (SOURCE_ID) GROUP BY ALL
+),
+linked AS (
+  SELECT period, lag(period) OVER (PARTITION BY left(period, 4) ORDER BY period) AS earlier_period FROM cuts
+),
+lines AS (
+  SELECT l.period, l.earlier_period, s.SHEET, s.COD_CLIENTE, s.MARCA, s.MES FROM linked l JOIN sums s ON s.period = l.period
+  UNION
+  SELECT l.period, l.earlier_period, s.SHEET, s.COD_CLIENTE, s.MARCA, s.MES FROM linked l JOIN sums s ON s.period = l.earlier_period
+),
+compared AS (
+  SELECT l.*, coalesce(b.sales, 0) AS sales_before, coalesce(a.sales, 0) AS sales_after,
+    coalesce(b.budget, 0) AS budget_before, coalesce(a.budget, 0) AS budget_after
+  FROM lines l
+  LEFT JOIN sums b ON (b.period, b.SHEET, b.COD_CLIENTE, b.MARCA, b.MES) = (l.earlier_period, l.SHEET, l.COD_CLIENTE, l.MARCA, l.MES)
+  LEFT JOIN sums a ON (a.period, a.SHEET, a.COD_CLIENTE, a.MARCA, a.MES) = (l.period, l.SHEET, l.COD_CLIENTE, l.MARCA, l.MES)
+  WHERE l.earlier_period IS NOT NULL
+)
+SELECT * FROM compared c
+WHERE (abs(sales_after - sales_before) > 0.5 OR abs(budget_after - budget_before) > 0.5)
+  AND NOT EXISTS (SELECT 1 FROM month_codes m WHERE m.code = c.MES AND m.month_no > CAST(right(c.earlier_period, 2) AS INT))
+"""
+
+
+def simulate_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's budget if its channel's budget followed the sales, over the current workbook of each period."""
+    target = _new_fact_table(spark, folder)
+    periods = store.fact_table(spark, target).keys().select(F.col("key").alias(SOURCE_ID), "period")
+    fact = store.read_fact(spark, target).where(F.col(TIPO_VENTA).isin(SALE_COMPANY, SALE_PURCHASE))
+    return budget.proportional_budget(fact.join(periods, SOURCE_ID))

@@ -6,8 +6,10 @@ from collections import Counter
 
 import pytest
 
-from builders import golden_remaps, golden_rows, lookup, sheet_row, sheet_rows
+from builders import golden_remaps, golden_rows, lookup, remaps, sheet_row, sheet_rows
+from sellthrough.operators.budget import proportional_budget
 from sellthrough.operators.reconcile import prior_year_sales
+from sellthrough.operators.revisions import revised_amounts
 from sellthrough.plans import cuts
 from sellthrough.sinks import store
 
@@ -64,3 +66,44 @@ def test_prior_year_sales(spark):
         ("2025-02", "GC", "ENE", 95.0, 0.0, 100.0, 2.5), ("2025-02", "GC", "FEB", 0.0, 0.0, 7.0, 0.0),
         ("2025-02", "Digital", "nan", 0.0, 0.0, 0.0, 0.0),
     }
+
+
+def test_revised_amounts(spark):
+    jan, feb, mar = {"MES": "ENE"}, {"MES": "FEB"}, {"MES": "MAR"}
+    rows = sheet_rows(spark, [
+        sheet_row("b1", "GC", VENTA_NETA_COP=100.0, PPTO_NETO_COP=10.0, **jan), sheet_row("b1", "GC", COD_CLIENTE="gone", VENTA_NETA_COP=5.0, **jan),
+        sheet_row("b1", "AC - Compras", COD_CLIENTE="old", VENTA_NETA_COP=8.0, **jan), sheet_row("b1", "GC", VENTA_NETA_COP=3.0, MES=None),
+        # The same sums in two lines, a line under the new code and a month that had not come: no revisions.
+        sheet_row("b3", "GC", VENTA_NETA_COP=60.4, PPTO_NETO_COP=10.0, **jan), sheet_row("b3", "GC", VENTA_NETA_COP=40.0, **jan),
+        sheet_row("b3", "AC - Compras", COD_CLIENTE="new", VENTA_NETA_COP=8.0, **jan), sheet_row("b3", "GC", VENTA_NETA_COP=50.0, **feb),
+        sheet_row("b3", "GC", VENTA_NETA_COP=4.0, MES=None),
+        sheet_row("b4", "GC", VENTA_NETA_COP=100.0, PPTO_NETO_COP=11.0, **jan), sheet_row("b4", "GC", VENTA_NETA_COP=50.0, **feb),
+        sheet_row("b4", "AC - Compras", COD_CLIENTE="new", VENTA_NETA_COP=8.0, **jan), sheet_row("b4", "GC", VENTA_NETA_COP=4.0, MES=None),
+        sheet_row("b4", "GC", VENTA_NETA_COP=1.0, **mar), sheet_row("next", "GC", VENTA_NETA_COP=1.0, **jan),
+    ])
+    current = spark.createDataFrame([("2025-01", "b1"), ("2025-03", "b3"), ("2025-04", "b4"), ("2026-01", "next")], "period string, successor string")
+    months = spark.createDataFrame([("ENE", 1), ("FEB", 2), ("MAR", 3)], "code string, month_no int")
+    found = {(r["period"], r["earlier_period"], r["COD_CLIENTE"], r["MES"], *tuple(r)[6:])
+             for r in revised_amounts(rows, remaps(spark, [("COD_CLIENTE", "old", "new")]), current, months).collect()}
+    assert found == {
+        ("2025-03", "2025-01", "gone", "ENE", 5.0, 0.0, 0.0, 0.0), ("2025-03", "2025-01", "100", "nan", 3.0, 4.0, 0.0, 0.0),
+        ("2025-04", "2025-03", "100", "ENE", 100.4, 100.0, 10.0, 11.0), ("2025-04", "2025-03", "100", "MAR", 0.0, 1.0, 0.0, 0.0)}
+
+
+def test_budget_follows_sales_in_whole_pesos(spark, monkeypatch):
+    monkeypatch.setattr("sellthrough.operators.budget.PART_ROWS", 7)
+    rows = [("p", "thirds", str(k), "m", "ENE", 100.0 if k == 0 else 0.0, 1.0) for k in range(3)]
+    rows += [("p", None, str(k), "m", "ENE", 3.3, s) for k, s in enumerate([5.0, -2.0, 0.0, 4.0])]
+    rows += [("p", "even", "a", "m", "ENE", 9.0, 1.5), ("p", "even", "b", "m", "ENE", 0.0, -1.5)]
+    rows += [("q", "equal", str(k), None, "ENE", 0.5, 2.0) for k in range(101)]
+    rows += [("q", "huge", str(k), "m", "ENE", 3e20, k + 1.0) for k in range(3)]
+    columns = "period string, CANAL string, COD_CLIENTE string, MARCA string, MES string, PPTO_NETO_COP double, VENTA_NETA_COP double"
+    found = {}
+    for r in proportional_budget(spark.createDataFrame(rows, columns)).collect():
+        found.setdefault(r["CANAL"], {})[r["COD_CLIENTE"]] = int(r["budget_cop"])
+    assert sorted(found["thirds"].values()) == [33, 33, 34]
+    # 13 pesos over sales of 7: 9.29, -3.71, 0 and 7.43.
+    assert found[None] == {"0": 9, "1": -4, "2": 0, "3": 8}
+    assert found["even"] == {"a": 0, "b": 0}
+    assert len(found["equal"]) == 101 and sum(found["equal"].values()) == 51 and set(found["equal"].values()) == {0, 1}
+    assert found["huge"] == {str(k): pytest.approx((k + 1) * 1.5e20) for k in range(3)} and sum(found["huge"].values()) == 9 * 10**20

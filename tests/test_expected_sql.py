@@ -3,7 +3,7 @@
 import pytest
 
 import oracle
-from sellthrough.plans import allocation, audits, cells, cuts, fact, incremental, reports
+from sellthrough.plans import allocation, audits, cells, customers, cuts, fact, incremental, reports
 
 JOBS = [
     (allocation, "clean_text"), (allocation, "clean_text_columns"),
@@ -35,6 +35,7 @@ JOBS = [
     (cells, "header_mismatches"), (cells, "ingest_workbook_cells"),
     (cells, "scan_named_sheet"), (cells, "load_fact_from_cells"),
     (cuts, "load_current_cuts"), (cuts, "reconcile_prior_year"),
+    (cuts, "changes_between_cuts"), (customers, "resolve_customer_identities"),
 ]
 
 
