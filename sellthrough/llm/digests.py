@@ -1,7 +1,7 @@
 """Similarity digests of texts from their statistically improbable byte windows.
 
 Every window of ``WINDOW`` bytes has an entropy.  Windows whose entropy is rare in the corpus and
-that stay the rarest of their surroundings are the features of a text.  They are put into a chain
+that stay the rarest of their surroundings are the features of a text; short texts use all their short windows.  They are put into a chain
 of Bloom filters in text order, so digests have a size in proportion to the text, and the likeness of two digests is the
 overlap of their bits beyond chance.
 """
@@ -21,6 +21,8 @@ from sellthrough.llm.arrays import mix, slices
 
 WINDOW = 64
 LEAST_VOTES = 16
+# Texts of fewer characters have too few windows that stand out; all their windows of SHORT_WINDOW bytes are features.
+SHORT_TEXT, SHORT_WINDOW = 256, 8
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 CLASSES = 1000
@@ -81,10 +83,14 @@ def entropy_ranks(docs: DataFrame) -> np.ndarray:
 def digests(texts: list[bytes], ranks: np.ndarray) -> list[np.ndarray]:
     """For each text its chain of Bloom filters, one row of bytes for each.
 
-    A text in which no window stands out, such as one shorter than a window, has itself as its
-    only feature.  The empty text has one empty filter.
+    Features of a text below ``SHORT_TEXT`` characters are all its short windows, so such texts are
+    alike only among themselves.  A text without any feature, such as one shorter than a short window, has itself as
+    its only feature.  The empty text has one empty filter.
     """
     x, starts, whole = _padded(texts)
+    starts_character = np.append(0, np.cumsum((x & 0xC0) != 0x80))
+    sizes = np.array([len(t) for t in texts])
+    short = starts_character[starts + sizes] - starts_character[starts] < SHORT_TEXT
     key = np.full(len(whole) + WINDOW, CLASSES + 1, np.int64)
     key[:len(whole)][whole] = ranks[_entropy_classes(x)[whole]]
     key = key << 32 | np.arange(len(key))
@@ -99,6 +105,12 @@ def digests(texts: list[bytes], ranks: np.ndarray) -> list[np.ndarray]:
     for column in parts.T:
         feature = mix(feature, column)
     owner = np.searchsorted(starts, at, "right") - 1
+    feature, owner = feature[~short[owner]], owner[~short[owner]]
+    many = np.where(short, np.maximum(sizes - SHORT_WINDOW + 1, 0), 0)
+    row = np.repeat(np.arange(len(texts)), many)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many) + starts[row]
+    parts = np.lib.stride_tricks.sliding_window_view(x, SHORT_WINDOW)[at].copy().view("<u8").ravel()
+    feature, owner = np.append(feature, mix(np.array([SHORT_WINDOW], np.uint64), parts)), np.append(owner, row)
     for row in np.setdiff1d(np.arange(len(texts)), owner).tolist():
         if texts[row]:
             whole_text = np.frombuffer(texts[row] + bytes(-len(texts[row]) % 8), "<u8")

@@ -13,8 +13,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from sellthrough.llm import (backoff, components, contamination, digests, html_text, langid, packing, quality, repeats,
+from sellthrough.llm import (backoff, contamination, digests, html_text, langid, packing, quality, repeats,
                              simhash, token_files)
+from sellthrough.operators import components
 from sellthrough.sinks import store
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, words string"
@@ -179,6 +180,16 @@ def test_digests_recognise_edited_texts(docs, texts):
     assert found[19]["near_edited"] > 0.25 > found[19]["near_next"]
 
 
+@pytest.mark.parametrize("size", [60, 100, 160, 250])
+def test_half_of_a_short_text_is_recognised(size):
+    texts = [prose(k, size)[:size] for k in range(200)]
+    mixed = [t[:size - size // 2] + texts[k - 1][:size // 2] for k, t in enumerate(texts)]
+    ranks = np.arange(digests.CLASSES + 1)
+    plain, changed = (digests.digests([t.encode() for t in v], ranks) for v in (texts, mixed))
+    won = sum(digests.likeness(plain[k], changed[k]) > digests.likeness(plain[k], plain[k - 1]) for k in range(200))
+    assert won >= 198
+
+
 def test_benchmark_passages_copied_and_reworded(spark, docs):
     passages = [prose(500 + k, 25) + ". " + prose(600 + k, 6) + "." for k in range(5)]
     benchmark = spark.createDataFrame([*enumerate(passages), (9, None), (10, "")], "item_id long, text string")
