@@ -110,7 +110,7 @@ def digests(texts: list[bytes], ranks: np.ndarray) -> list[np.ndarray]:
     row = np.repeat(np.arange(len(texts)), many)
     at = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many) + starts[row]
     parts = np.lib.stride_tricks.sliding_window_view(x, SHORT_WINDOW)[at].copy().view("<u8").ravel()
-    feature, owner = np.append(feature, mix(np.array([SHORT_WINDOW], np.uint64), parts)), np.append(owner, row)
+    feature, owner = np.append(feature, mix(parts, np.uint64(SHORT_WINDOW))), np.append(owner, row)
     for row in np.setdiff1d(np.arange(len(texts)), owner).tolist():
         if texts[row]:
             whole_text = np.frombuffer(texts[row] + bytes(-len(texts[row]) % 8), "<u8")
