@@ -1,19 +1,21 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
 Every string of ``LENGTH`` bytes has an anchor: the ``GRAM`` bytes within it whose hash is smallest.
-Equal strings have equal anchors, so only strings around anchors that occur at least twice are
-compared.  They travel as runs (all neighbouring strings with one anchor) to the partition of their anchor's
-hash.  There all strings are put in suffix order.  The longest-previous-factor array reaches
-``LENGTH`` where the previous or the next smaller position in that order has the same first
-``LENGTH`` bytes; that is where an earlier copy exists.
-
-Suffixes are ordered by a hash of their first ``LENGTH`` bytes instead of alphabetically: equal
-prefixes are neighbours all the same, and nothing else of the order is used.
+Neighbouring strings with equal anchors form a run, and equal strings always have equal anchors.  So runs are first counted
+as plain rows: those whose anchor occurs once hold no repeated string, and runs with equal bytes are settled
+without being compared.  Only one run of each kind, and only where an anchor has several kinds, sends its bytes to
+the others of its anchor.
+
+There the suffixes of all runs are sorted by their first ``LENGTH`` bytes, and equal ones by their place in the corpus.
+The longest previous factor of a suffix is what it shares with the nearest suffix on either side that has a smaller place.
+It reaches ``LENGTH`` where the neighbour before starts with the same ``LENGTH`` bytes.
+
+An anchor within a passage that very many otherwise different texts share would send a piece of each text to one
+task.  Beyond ``MOST_KINDS`` kinds of runs, each string goes to the partition of its own hash instead.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,161 +23,210 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.llm.arrays import slices, span_hashes, text_bytes, window_hashes
+from sellthrough.llm.arrays import SLICE_BYTES, slices, span_hashes, staged, text_bytes, window_hashes
 
 LENGTH = 200
 GRAM = 32
-# Anchors are first counted in a table of so many bits.  It may let an anchor through that occurs
-# once, never the other way round.
-SLOT_BITS, PAGES = 28, 64
-_PAGE = 1 << SLOT_BITS - 6
+MOST_KINDS = 50_000
 _NO_ID = -(2**63)
 
 
-def _runs(x: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First and last string start, anchor hash and text row of each run in the slice."""
-    grams = window_hashes(x, (GRAM,))[GRAM]
-    size = np.diff(at)
-    many = np.maximum(size - length + 1, 0)
-    if not many.any():
+def _parts(x: np.ndarray, at: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """The slice itself, or a single long text in parts that share ``length - 1`` bytes; and where each begins."""
+    if len(at) > 2 or len(x) <= 2 * SLICE_BYTES:
+        yield x, at, 0
+        return
+    for begin in range(0, len(x) - length + 1, SLICE_BYTES):
+        part = x[begin:begin + SLICE_BYTES + length - 1]
+        yield part, np.array([0, len(part)]), begin
+
+
+def _string_starts(at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and place of each string of ``length`` bytes that lies within one row."""
+    many = np.maximum(np.diff(at) - length + 1, 0)
+    row = np.repeat(np.arange(len(many)), many)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many) + at[row]
+
+
+def _runs(x: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Row, first byte, end, anchor hash of each run, and whether the anchor occurs several times in it."""
+    row, start = _string_starts(at, length)
+    if not len(row):
         none = np.zeros(0, np.int64)
-        return none, none, none.view(np.uint64), none
-    row = np.repeat(np.arange(len(size)), many)
-    start = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many) + at[row]
+        return none, none, none, none.view(np.uint64), none.astype(bool)
+    grams = window_hashes(x, (GRAM,))[GRAM]
     low = np.uint64((1 << len(x).bit_length()) - 1)
     least, width = (grams & ~low) | np.arange(len(grams), dtype=np.uint64), 1
     inside = length - GRAM + 1
     while width * 2 <= inside:
         least, width = np.minimum(least[:-width], least[width:]), width * 2
-    anchor = (np.minimum(least[start], least[start + inside - width]) & low).astype(np.int64)
+    place = (np.minimum(least[start], least[start + inside - width]) & low).astype(np.int64)
+    anchor = grams[place]
     first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])))
     last = np.append(first[1:], len(start)) - 1
-    return start[first], start[last], grams[anchor[first]], row[first]
+    return row[first], start[first], start[last] + length, anchor[first], place[first] != place[last]
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    # Anchors have small hashes by choice, so their high bits are no use before the multiplication.
-    return (hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def text_runs(docs: DataFrame, length: int) -> DataFrame:
+    """``id, key, start, end, anchor, whole, inner``: the runs of ``docs(id, key, text)``.
 
+    ``whole`` is a hash of the run's bytes; ``inner`` tells that it may hold a string twice.
+    """
 
-def repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
-    """A bit for each slot of anchor hashes: set if at least two runs of ``docs(text)`` fall in it."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "key"))
+            for x, at, begin in _parts(*text_bytes(batch.column("text")), length):
+                row, start, end, anchor, inner = _runs(x, at, length)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
+                    ids[row], keys[row], start - at[row] + begin, end - at[row] + begin,
+                    anchor.view(np.int64), span_hashes(x, start, end).view(np.int64), inner,
+                )], ["id", "key", "start", "end", "anchor", "whole", "inner"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+    return docs.mapInArrow(find, "id long, key long, start long, end long, anchor long, whole long, inner boolean")
 
-        def total() -> pa.RecordBatch:
-            slots = np.sort(np.concatenate(held))
-            cuts = np.searchsorted(slots, np.arange(PAGES + 1) * _PAGE)
-            return pa.RecordBatch.from_arrays([
-                pa.array(np.arange(PAGES, dtype=np.int32)),
-                pa.array([slots[a:b].astype("<u4").tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-            ], ["page", "slots"])
 
-        for batch in slices(batches):
-            held.append(_slots(_runs(*text_bytes(batch.column("text")), length)[2]))
-            size += len(held[-1])
-            if size > 2_000_000:
-                yield total()
-                held, size = [], 0
-        if held:
-            yield total()
-
-    def merge(table: pa.Table) -> pa.Table:
-        page = table["page"][0].as_py()
-        seen, twice = np.zeros(_PAGE, bool), np.zeros(_PAGE, bool)
-        for part in table["slots"]:
-            slots, n = np.unique(np.frombuffer(part.as_py(), "<u4").astype(np.int64) - page * _PAGE, return_counts=True)
-            twice[slots] |= seen[slots] | (n > 1)
-            seen[slots] = True
-        return pa.table({"page": pa.array([page], pa.int32()), "bits": pa.array([zlib.compress(np.packbits(twice).tobytes(), 1)], pa.binary())})
-
-    bits = np.zeros((PAGES, _PAGE // 8), np.uint8)
-    pages = docs.mapInArrow(count, "page int, slots binary").groupBy("page").applyInArrow(merge, "page int, bits binary")
-    for row in pages.collect():
-        bits[row["page"]] = np.frombuffer(zlib.decompress(row["bits"]), np.uint8)
-    return bits.ravel()
-
-
-def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
+def repeated_runs(runs: DataFrame) -> DataFrame:
+    """The runs that may hold repeated strings, with ``copies`` (runs of equal bytes), ``first`` (none of them has an
+    earlier place) and ``kinds`` (different runs around the same anchor)."""
+    often = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("inner").alias("some")).where("n > 1 or some")
+    runs = runs.join(often.select("anchor"), "anchor", "left_semi")
+    place = F.struct("id", "key", "start")
+    whole = runs.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("least"))
+    kinds = whole.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    return runs.join(whole.join(kinds, "anchor"), ["anchor", "whole"]).where("copies > 1 or kinds > 1 or inner").select(
+        *runs.columns, "copies", "kinds", (place == F.col("least")).alias("first"))
+
+
+def suffix_ranks(x: np.ndarray, length: int) -> np.ndarray:
+    """The alphabetical rank of the ``length`` bytes from each place on; equal ones share a rank.
+
+    Ranks of twice the width come from the ranks of two neighbours.
+    """
+    rank, width = x.astype(np.uint64), 1
+    while width < length:
+        step = min(width, length - width)
+        # Four bytes are their own rank.
+        if width < 4:
+            rank = rank[:-step] << np.uint64(8 * step) | rank[step:] & np.uint64((1 << 8 * step) - 1)
+        else:
+            rank = np.unique(rank[:-step] << np.uint64(32) | rank[step:], return_inverse=True)[1].astype(np.uint64)
+        width += step
+    return rank
+
+
+def _repeated(name: np.ndarray, place: np.ndarray, keep_first: bool) -> np.ndarray:
+    """The strings whose name also stands at another place; with ``keep_first``, at a smaller one."""
+    order = np.lexsort((place, name))
+    name, place = name[order], place[order]
+    heads = np.flatnonzero(np.append(True, name[1:] != name[:-1])[:len(name)])
+    size = np.diff(np.append(heads, len(name)))
+    # Equal strings stand in the order of their places, so the one before has the next smaller place.
+    later = place > np.repeat(place[heads], size)
+    if not keep_first:
+        later = np.repeat(np.logical_or.reduceat(later, heads), size) if len(heads) else later
+    return order[later]
+
+
+def _spans(row: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end of the spans that strings at neighbouring places make up."""
+    order = np.lexsort((start, row))
+    row, start = row[order], start[order]
+    heads = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (start[1:] > start[:-1] + 1))[:len(row)])
+    tails = np.append(heads[1:], len(row))[:len(heads)] - 1
+    return row[heads], start[heads], start[tails] + length
+
+
+def _places(ids: np.ndarray, keys: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The rank of each place in the corpus; equal places share a rank."""
+    order = np.lexsort((start, keys, ids))
+    new = np.zeros(len(order), np.int64)
+    for c in (ids[order], keys[order], start[order]):
+        new[1:] |= c[1:] != c[:-1]
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.cumsum(new)
+    return rank
+
+
+_SENT = "bucket int, id long, key long, start long, end long, name long, piece binary"
+
+
+def _sent(**columns) -> pa.RecordBatch:
+    size = len(columns["id"])
+    types = {"bucket": pa.int32(), "piece": pa.binary()}
+    names = [c.split()[0] for c in _SENT.split(", ")]
+    return pa.RecordBatch.from_arrays([
+        pa.array(columns[c], types.get(c, pa.int64())) if c in columns else pa.nulls(size, types.get(c, pa.int64())) for c in names], names)
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = False, most_kinds: int = MOST_KINDS) -> DataFrame:
     """``id, key, start, end``: byte spans of ``docs(id, key, text)`` made of strings with another copy.
 
     With ``keep_first``, only strings that also start at an earlier place count: in a row with a smaller ``id``
     (or equal ``id`` and smaller ``key``), or before in the same text.  Spans may overlap.
     """
-    repeated = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs.select("text"), length))
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = staged(repeated_runs(staged(text_runs(docs, length), "text-runs")), "repeated-runs")
+    settled = (F.col("copies") > 1) & (~F.col("first") if keep_first else F.lit(True))
+    wanted = runs.where("first and (kinds > 1 or inner)").groupBy("id", "key").agg(F.collect_set(F.struct(
+        "start", "end", "anchor", (F.col("kinds") > most_kinds).alias("hot"))).alias("wanted"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = repeated.value
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             x, at = text_bytes(batch.column("text"))
-            first, last, anchor, row = _runs(x, at, length)
-            slot = _slots(anchor)
-            some = np.flatnonzero(bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
-            first, end, anchor, row = first[some], last[some] + length, anchor[some], row[some]
-            ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "key"))
-            # Of equal runs in this slice only the first goes on; the others are known to have an earlier copy.
-            whole = span_hashes(x, first, end)
-            order = np.lexsort((first, keys[row], ids[row], whole))
-            again = np.append(False, whole[order][1:] == whole[order][:-1])[:len(order)]
-            copied = np.zeros(len(order), bool)
-            copied[order] = again
-            shared = np.zeros(len(order), bool)
-            shared[order] = np.append(again[1:], False)[:len(order)]
+            runs = batch.column("wanted")
+            row = np.repeat(np.arange(len(batch)), np.diff(runs.offsets.to_numpy()))
+            start, end, anchor, hot = (c.to_numpy(zero_copy_only=False) for c in runs.flatten().flatten())
+            ids, keys = (batch.column(c).to_numpy(zero_copy_only=False)[row] for c in ("id", "key"))
             data = x.tobytes()
-            pieces = [None if c else data[a:b] for c, a, b in zip(copied.tolist(), first.tolist(), end.tolist())]
-            # Runs that are settled need no comparison, and are spread evenly.
-            bucket = np.where(copied, np.arange(len(copied)) % buckets, (anchor % np.uint64(buckets)).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(bucket.astype(np.int32)), pa.array(ids[row]), pa.array(keys[row]),
-                pa.array(first - at[row]), pa.array(end - at[row]), pa.array(copied | shared), pa.array(pieces, pa.binary()),
-            ], ["bucket", "id", "key", "start", "end", "copied", "piece"])
+            pieces = np.array([data[a:b] for a, b in zip((at[row] + start).tolist(), (at[row] + end).tolist())] + [None], object)[:-1]
+            some = ~hot
+            yield _sent(bucket=anchor[some] % buckets, id=ids[some], key=keys[some], start=start[some], end=end[some], piece=pieces[some])
+            if not hot.any():
+                continue
+            ids, keys, start = ids[hot], keys[hot], start[hot]
+            x, at = text_bytes(pa.array(pieces[hot], pa.binary()))
+            piece, byte = _string_starts(at, length)
+            name = window_hashes(x, (length,))[length][byte].view(np.int64)
+            byte = byte - at[piece] + start[piece]
+            place = _places(ids[piece], keys[piece], byte)
+            # Of equal strings in this slice the first stands for all; the others are known to be repeated.
+            again = _repeated(name, place, True)
+            alone = np.ones(len(name), bool)
+            alone[again] = False
+            known = again if keep_first else _repeated(name, place, False)
+            at_piece, first, last = _spans(piece[known], byte[known], length)
+            yield _sent(bucket=np.arange(len(first)) % buckets, id=ids[at_piece], key=keys[at_piece], start=first, end=last)
+            piece, byte, name = piece[alone], byte[alone], name[alone]
+            yield _sent(bucket=name % buckets, id=ids[piece], key=keys[piece], start=byte, end=byte + length, name=name)
 
     def compare(table: pa.Table) -> pa.Table:
         ids, keys, start, end = (table[c].to_numpy() for c in ("id", "key", "start", "end"))
-        sent = table["piece"].is_valid().to_numpy(zero_copy_only=False)
-        done = ~sent if keep_first else table["copied"].to_numpy(zero_copy_only=False)
-        rows = np.flatnonzero(sent)
-        x, at = text_bytes(table["piece"].combine_chunks().take(pa.array(rows)) if len(rows) else pa.array([], pa.binary()))
-        many = np.diff(at) - length + 1
-        piece = np.repeat(np.arange(len(rows)), many)
-        offset = np.arange(len(piece)) - np.repeat(np.cumsum(many) - many, many)
-        name = window_hashes(x, (length,))[length][at[piece] + offset] if len(piece) else np.zeros(0, np.uint64)
-        place = np.lexsort((start[rows], keys[rows], ids[rows]))
-        rank = np.empty(len(rows), np.int64)
-        rank[place] = np.arange(len(rows))
-        # Suffix order, and within equal prefixes by place, so that the first of each has no smaller position.
-        order = np.argsort(name, kind="stable")
-        name = name[order]
-        new = np.append(True, name[1:] != name[:-1])[:len(name)]
-        if keep_first:
-            heads = np.flatnonzero(new)
-            position = rank[piece[order]] * (1 << 24) + offset[order]
-            least = np.repeat(np.minimum.reduceat(position, heads), np.diff(np.append(heads, len(name)))) if len(heads) else position
-            found = order[position > least]
-        else:
-            found = order[~new | np.append(~new[1:], False)[:len(name)]]
-        found = np.sort(found)
-        found = found[~done[rows[piece[found]]]]
-        where, at_byte = rows[piece[found]], offset[found]
-        joint = np.append(False, (where[1:] == where[:-1]) & (at_byte[1:] == at_byte[:-1] + 1))[:len(found)]
-        heads = np.flatnonzero(~joint)
-        tails = np.append(heads[1:], len(found))[:len(heads)] - 1
-        all_done = np.flatnonzero(done)
-        which = np.concatenate([all_done, where[heads]])
-        return pa.table({
-            "id": ids[which], "key": keys[which],
-            "start": np.concatenate([start[all_done], start[where[heads]] + at_byte[heads]]),
-            "end": np.concatenate([end[all_done], start[where[heads]] + at_byte[tails] + length]),
-        })
-
-    pieces = docs.select("id", "key", "text").mapInArrow(
-        cut, "bucket int, id long, key long, start long, end long, copied boolean, piece binary")
-    return pieces.groupBy("bucket").applyInArrow(compare, "id long, key long, start long, end long")
-
-
-def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = False) -> DataFrame:
+        named, cut = (table[c].is_valid().to_numpy(zero_copy_only=False) for c in ("name", "piece"))
+        known = np.flatnonzero(~named & ~cut)
+        found = [(known, start[known], end[known])]
+        if named.any():
+            rows = np.flatnonzero(named)
+            place = _places(ids[rows], keys[rows], start[rows])
+            rows = rows[_repeated(table["name"].take(pa.array(rows)).to_numpy(), place, keep_first)]
+            found.append((rows, start[rows], end[rows]))
+        if cut.any():
+            rows = np.flatnonzero(cut)
+            x, at = text_bytes(table["piece"].take(pa.array(rows)).combine_chunks())
+            piece, byte = _string_starts(at, length)
+            place = _places(ids[rows], keys[rows], start[rows])[piece] << 32 | byte - at[piece]
+            again = _repeated(suffix_ranks(x, length)[byte], place, keep_first)
+            rows, byte = rows[piece[again]], (byte - at[piece])[again]
+            found.append(_spans(rows, start[rows] + byte, length))
+        row, first, last = (np.concatenate(c) for c in zip(*found))
+        return pa.table({"id": ids[row], "key": keys[row], "start": first, "end": last})
+
+    spans = "id long, key long, start long, end long"
+    compared = docs.join(wanted, ["id", "key"]).mapInArrow(send, _SENT).groupBy("bucket").applyInArrow(compare, spans)
+    return runs.where(settled).select("id", "key", "start", "end").unionAll(compared)
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = False, most_kinds: int = MOST_KINDS) -> DataFrame:
     """``docs`` with ``_kept`` (the remaining bytes), ``_bytes``, ``_removed`` and ``_spans`` for each row.
 
     ``docs`` has ``doc_id`` and ``text`` and any other columns.  A byte goes if a string of ``length`` bytes that
@@ -188,7 +239,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fa
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     marked = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))).withColumn("_key", key)
     places = marked.select(F.col("_id").alias("id"), F.col("_key").alias("key"), F.col("text").cast("string").alias("text"))
-    spans = repeated_spans(places, length, keep_first).groupBy(F.col("id").alias("_id"), F.col("key").alias("_key")).agg(
+    spans = repeated_spans(places, length, keep_first, most_kinds).groupBy(F.col("id").alias("_id"), F.col("key").alias("_key")).agg(
         F.collect_set(F.struct("start", "end")).alias("_found"))
     names = docs.columns
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
@@ -212,7 +263,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fa
                 [*(batch.column(c) for c in names), pa.array(kept, pa.binary()), *(pa.array(v, pa.int64()) for v in sizes)],
                 [*names, "_kept", "_bytes", "_removed", "_spans"])
 
-    return marked.join(spans.hint("shuffle_hash"), ["_id", "_key"], "left").select(*names, "_found").mapInArrow(
+    return marked.join(spans, ["_id", "_key"], "left").select(*names, "_found").mapInArrow(
         apply, f"{fields}, _kept binary, _bytes long, _removed long, _spans long")
 
 

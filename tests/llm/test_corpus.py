@@ -120,14 +120,15 @@ def test_exact_copies_leave_one_document(docs, texts):
 
 
 @pytest.mark.parametrize("keep_first", [False, True])
-def test_repeated_strings_equal_brute_force(docs, texts, keep_first):
+@pytest.mark.parametrize("most_kinds", [repeats.MOST_KINDS, 1])
+def test_repeated_strings_equal_brute_force(docs, texts, keep_first, most_kinds):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[k:k + 200] for d in data for k in range(len(d) - 199))
     first = {}
     for row, d in enumerate(data):
         for k in range(len(d) - 199):
             first.setdefault(d[k:k + 200], (row, k))
-    for r in repeats.without_repeats(docs, keep_first=keep_first).collect():
+    for r in repeats.without_repeats(docs, keep_first=keep_first, most_kinds=most_kinds).collect():
         d = data[r["doc_id"]]
         gone = {b for k in range(len(d) - 199) for b in range(k, k + 200)
                 if seen[d[k:k + 200]] > 1 and not (keep_first and first[d[k:k + 200]] == (r["doc_id"], k))}
@@ -135,6 +136,33 @@ def test_repeated_strings_equal_brute_force(docs, texts, keep_first):
         assert r["words"] == "clash"
 
 
+def test_suffixes_are_ranked_alphabetically():
+    x = np.random.default_rng(1).integers(0, 256, 2000).astype(np.uint8)
+    x[300:700], x[1500:1900] = x[900:1300], 7
+    suffixes = [x[k:k + 200].tobytes() for k in range(len(x) - 199)]
+    rank = {s: k for k, s in enumerate(sorted(set(suffixes)))}
+    assert repeats.suffix_ranks(x, 200).tolist() == [rank[s] for s in suffixes]
+
+
+def test_very_long_text_of_one_character_keeps_its_first_string(spark):
+    rows = [(1, "-" * 9_000_000), (2, "x" + "-" * 300), (3, prose(1, 50)), (3, prose(1, 50))]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), keep_first=True).collect()
+    kept = {r["doc_id"]: bytes(r["_kept"]).decode() for r in found}
+    # All strings but the first start inside it, so only its first byte is covered by no other.
+    assert len(found) == 4 and kept == {1: "-", 2: "x", 3: prose(1, 50)}
+
+
+def test_line_that_many_texts_share(spark):
+    line = prose(5, 60)
+    rows = [(k, f"{prose(100 + k, 40)} {line} {prose(900 + k, 40)}") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for most_kinds in (repeats.MOST_KINDS, 10):
+        for r in repeats.without_repeats(docs, keep_first=True, most_kinds=most_kinds).collect():
+            own = dict(rows)[r["doc_id"]]
+            assert (line in bytes(r["_kept"]).decode()) == (r["doc_id"] == 0)
+            assert r["_removed"] == (0 if r["doc_id"] == 0 else len(own) - len(r["_kept"])) and r["_spans"] == (r["doc_id"] > 0)
+
+
 def test_backoff_scores_equal_plain_counts(docs, texts):
     split = [(t or "").encode().split() for t in texts]
     single = Counter(w for s in split for w in s)
