@@ -263,60 +263,62 @@ def remap_rule_usage(rows: DataFrame, value_remaps: DataFrame) -> DataFrame:
     )
 
 
+def _chain_ends(edges: DataFrame) -> DataFrame:
+    """``column, value, end, hops, least, open``: where the edges ``(column, value, next)`` lead from each value.
+
+    Each pass joins all paths to those that begin where they end, so their length doubles.  ``open`` paths never end:
+    they lead into a cycle, ``end`` lies on it, and ``least`` is the smallest value passed.
+    """
+    paths = edges.select("column", "value", F.col("next").alias("end"), F.lit(1).cast("long").alias("hops"), F.least("value", "next").alias("least"))
+    length, before = 1, -1
+    while True:
+        onward = paths.select(F.col("column").alias("_column"), F.col("value").alias("_value"), F.col("end").alias("_end"),
+                              F.col("hops").alias("_hops"), F.col("least").alias("_least"))
+        # Paths in a cycle grow without end, but their hops are not used; the bound keeps them from overflowing.
+        paths = paths.join(onward, (F.col("column") == F.col("_column")) & (F.col("end") == F.col("_value")), "left").select(
+            "column", "value", F.coalesce("_end", "end").alias("end"),
+            F.least(F.col("hops") + F.coalesce("_hops", F.lit(0)), F.lit(2**40)).alias("hops"),
+            F.least("least", "_least").alias("least"), F.col("_end").isNotNull().alias("open")).checkpoint()
+        length *= 2
+        going = paths.where("open").count()
+        # Every pass closes some path that has an end, so an equal number means that only cycles are left.
+        if not going or going == before and length >= going:
+            return paths
+        before = going
+
+
 def remap_chains(value_remaps: DataFrame) -> DataFrame:
     """Follow each rule's chain of replacements to its final value, detecting cycles.
 
-    The walk advances all chains one edge per step with a join against the
-    rule edges; a chain stops at a value that is no rule's source (or whose
-    rule has a null target), or when it returns to a value it has visited
-    (a cycle: final is null, hops counts the edges before the repeat).  The
-    number of steps is bounded by the number of rules.
+    A chain ends at a value that is no rule's source, or whose rule has a null target.  One that
+    returns to a value it has visited is a cycle: ``final`` is null and ``hops`` counts the edges before the
+    repeat.  The number of passes grows with the logarithm of the longest chain.
     """
-    spark = value_remaps.sparkSession
+    store.shared_root(value_remaps.sparkSession)  # checkpoints need the shared folder
     rules = remap_rules(value_remaps)
-    edges = (rules.select(
-        F.col("column_name").alias("__c"), F.col("old_value").alias("__src"),
-        F.col("new_value").alias("__dst"),
-    ))
-    walk = rules.select(
-        "column_name", "old_value", F.col("old_value").alias("cur"),
-        F.array(F.col("old_value")).alias("visited"), F.lit(0).alias("hops"),
-        F.lit("active").alias("state"),
-    )
-    store.shared_root(spark)  # checkpoints below need the shared folder
-    done = None
-    limit = rules.count() + 1
-    for step in range(limit + 1):
-        active = walk.where(F.col("state") == "active")
-        stepped = active.join(
-            edges, (F.col("column_name") == F.col("__c")) & (F.col("cur") == F.col("__src")), "left"
-        )
-        nxt = F.col("__dst")
-        state = (
-            F.when(nxt.isNull(), F.lit("done"))
-            .when(F.array_contains(F.col("visited"), nxt), F.lit("cycle"))
-            .otherwise(F.lit("active"))
-        )
-        moved = stepped.withColumn("state", state).select(
-            "column_name", "old_value",
-            F.when(F.col("state") == "active", nxt).otherwise(F.col("cur")).alias("cur"),
-            F.when(F.col("state") == "active", F.array_append("visited", nxt))
-            .otherwise(F.col("visited")).alias("visited"),
-            (F.col("hops") + F.when(F.col("state") == "active", 1).otherwise(0)).alias("hops"),
-            "state",
-        )
-        if step % 8 == 7:
-            moved = moved.checkpoint()
-        finished = moved.where(F.col("state") != "active")
-        done = finished if done is None else done.unionByName(finished)
-        walk = moved
-        if walk.where(F.col("state") == "active").limit(1).count() == 0:
-            break
-    return done.select(
+    edges = rules.where("new_value is not null").select(
+        F.col("column_name").alias("column"), F.col("old_value").alias("value"), F.col("new_value").alias("next"))
+    paths = _chain_ends(edges)
+    found = paths.where("not open").select("column", "value", "end", "hops", F.lit(False).alias("cycle"))
+    endless = paths.where("open")
+    if not endless.isEmpty():
+        on_cycle = endless.select("column", F.col("end").alias("value")).distinct().join(endless, ["column", "value"]).select(
+            "column", "value", "least")
+        sizes = on_cycle.groupBy("column", "least").agg(F.count("*").alias("size"))
+        sizes = on_cycle.join(sizes, ["column", "least"]).select("column", F.col("value").alias("end"), "size")
+        # Without the edges within cycles, every path ends where it enters one.
+        entries = _chain_ends(edges.join(endless, ["column", "value"], "left_semi").join(on_cycle, ["column", "value"], "left_anti"))
+        reached = entries.select("column", "value", "end", "hops").unionByName(
+            on_cycle.select("column", "value", F.col("value").alias("end"), F.lit(0).cast("long").alias("hops")))
+        found = found.unionByName(reached.join(sizes, ["column", "end"]).select(
+            "column", "value", F.lit(None).cast("string").alias("end"), (F.col("hops") + F.col("size") - 1).alias("hops"),
+            F.lit(True).alias("cycle")))
+    found = found.select(F.col("column").alias("column_name"), F.col("value").alias("old_value"), "end", "hops", "cycle")
+    return rules.join(found, ["column_name", "old_value"], "left").select(
         "column_name", "old_value",
-        F.when(F.col("state") == "done", F.col("cur")).alias("final"),
-        F.col("hops").cast("int").alias("hops"),
-        (F.col("state") == "cycle").alias("cycle"),
+        F.when(F.col("cycle").isNull(), F.col("old_value")).otherwise(F.col("end")).alias("final"),
+        F.coalesce("hops", F.lit(0)).cast("int").alias("hops"),
+        F.coalesce("cycle", F.lit(False)).alias("cycle"),
     )
 
 

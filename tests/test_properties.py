@@ -1,6 +1,7 @@
 """Laws and brute-force checks for jobs whose result no single SQL statement fixes."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -91,6 +92,10 @@ def test_remap_chains_brute_force(spark):
     # made-up rules: a chain, a null target, a self-loop and a two-step cycle
     rules = [("C", "a", "b"), ("C", "b", "c"), ("C", "c", None), ("C", "x", "x"),
              ("C", "p", "q"), ("C", "q", "p"), ("N", "a", "z")]
+    # a long chain, and values that lead into cycles of many lengths
+    rules += [("L", f"v{k}", f"v{k + 1}") for k in range(70)]
+    draw = random.Random(4)
+    rules += [("R", f"v{k}", f"v{draw.randrange(64)}") for k in range(60)]
     got = {(r["column_name"], r["old_value"]): (r["final"], r["hops"], r["cycle"])
            for r in audits.remap_chains(remaps(spark, rules)).collect()}
     edges = {(c, o): n for c, o, n in rules}
