@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sellthrough.functions.joined import joined_text, split_text
 from sellthrough.functions.text import BLANK_PATTERN, clean, clean_or_token
 from sellthrough.operators.allocate import street_totals
 from sellthrough.operators.rollup import purchase_groups, street_rows
@@ -32,12 +33,16 @@ def _stack(df: DataFrame, pairs: list[tuple[str, Column]], name_col: str, value_
 def duplicate_lines(rows: DataFrame) -> DataFrame:
     """Sheet lines occurring more than once within a workbook and sheet, equal in every column.
 
-    Grouping treats null as equal to null and NaN as equal to NaN.
+    Null is equal to null and NaN to NaN.  Apart from the returned columns, lines are compared by two
+    64-bit hashes, so that few bytes of each are shuffled; different lines collide with negligible probability.
     """
+    shown = (SOURCE_ID, SHEET, "COD_CLIENTE", "MES")
+    h1, h2 = _row_hashes(rows, SHEET_COLUMNS)
     return (
-        rows.groupBy(*SHEET_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        rows.groupBy(joined_text(shown).alias("__shown"), h1.alias("__h1"), h2.alias("__h2")).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
-        .select(SOURCE_ID, SHEET, "COD_CLIENTE", "MES", "copies")
+        .transform(split_text, "__shown", shown)
+        .select(*shown, "copies")
     )
 
 

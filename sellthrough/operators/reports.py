@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sellthrough.functions.joined import joined_text, split_text
 from sellthrough.functions.arith import ratio_or_null, zero_filled
 from sellthrough.operators.columns import numeric_columns, text_columns
 from sellthrough.operators.rollup import street_rows
@@ -176,5 +177,6 @@ def without_customers(fact: DataFrame) -> DataFrame:
     """The fact rows without customer identities: every number summed over all remaining text columns."""
     rest = fact.drop(*REMAPPED_COLUMNS)
     numbers = numeric_columns(rest)
-    sums = rest.groupBy(*text_columns(rest)).agg(*[F.sum(zero_filled(c)).alias(c) for c in numbers])
-    return sums.select(*rest.columns)
+    texts = text_columns(rest)
+    sums = rest.groupBy(joined_text(texts).alias("__texts")).agg(*[F.sum(zero_filled(c)).alias(c) for c in numbers])
+    return split_text(sums, "__texts", texts).select(*rest.columns)
