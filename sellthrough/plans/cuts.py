@@ -53,15 +53,15 @@ def load_cuts(rows: DataFrame, workbook_files: DataFrame, typology_channels: Dat
     arrived = store.stage(dated_workbooks(rows, workbook_files), f"{work}/arrived")
     stored = table.keys().where(F.col("status") == LOADED).select("key", "status", "period", "received_at").join(
         arrived.select("key"), "key", "left_anti")
-    known = arrived.unionByName(stored)
+    known = arrived.withColumn("arrived", F.lit(True)).unionByName(stored.withColumn("arrived", F.lit(False)))
     replaced = (F.col("status") == LOADED) & (F.col("key") != F.col("successor"))
     state = store.stage(
         known.join(current_cuts(known), "period", "left").select(
             "key", F.when(replaced, F.lit("replaced")).otherwise(F.col("status")).alias("status"), "period", "received_at",
-            F.when(replaced, F.col("successor")).alias("successor")), f"{work}/state")
-    # Stored workbooks that stay current keep their rows and need no record.
-    changed = state.join(arrived.select("key", F.lit(True).alias("arrived")), "key", "left").where(
-        F.col("arrived") | (F.col("status") != LOADED)).drop("arrived")
+            F.when(replaced, F.col("successor")).alias("successor"), "arrived"), f"{work}/state")
+    # Stored workbooks that stay current keep their rows and need no record.  This comes from the written table
+    # alone, so that Spark knows how small it is and does not shuffle the sheet rows to join them with it.
+    changed = state.where(F.col("arrived") | (F.col("status") != LOADED)).drop("arrived")
     taken = changed.where(F.col("status") == LOADED).select(F.col("key").alias(SOURCE_ID))
     loaded = load_plan.plan_load(rows.join(taken, SOURCE_ID, "left_semi"), typology_channels, value_remaps, staging=work)
     store.replace_fact_workbooks(loaded.fact, target, changed)

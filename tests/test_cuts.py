@@ -107,3 +107,21 @@ def test_budget_follows_sales_in_whole_pesos(spark, monkeypatch):
     assert found["even"] == {"a": 0, "b": 0}
     assert len(found["equal"]) == 101 and sum(found["equal"].values()) == 51 and set(found["equal"].values()) == {0, 1}
     assert found["huge"] == {str(k): pytest.approx((k + 1) * 1.5e20) for k in range(3)} and sum(found["huge"].values()) == 9 * 10**20
+
+
+def test_rows_are_not_shuffled_to_pick_the_current_workbooks(spark, tmp_path, monkeypatch):
+    class Planned(Exception):
+        pass
+
+    def planned(rows, *_, **__):
+        raise Planned(rows._jdf.queryExecution().sparkPlan().toString())
+
+    monkeypatch.setattr(cuts.load_plan, "plan_load", planned)
+    books = spark.range(3000).selectExpr("concat('book-', id, '.xlsx') AS source_id", "concat(2000 + id, '-01') AS period",
+                                         "timestamp_seconds(id) AS received_at")
+    rows = books.selectExpr("source_id AS SOURCE_ID", "explode(array('AC - Compras', 'AC - Calle')) AS SHEET")
+    rows.write.parquet(str(tmp_path / "rows"))
+    with pytest.raises(Planned) as plan:
+        cuts.load_cuts(spark.read.parquet(str(tmp_path / "rows")), books, None, None, str(tmp_path / "fact"), str(tmp_path / "work"))
+    assert "BroadcastHashJoin" in str(plan.value)
+    assert "SortMergeJoin" not in str(plan.value)
