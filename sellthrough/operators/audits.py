@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.functions.joined import joined_text, split_text
+from sellthrough.functions.joined import dealt_out, joined_text, split_text
 from sellthrough.functions.text import BLANK_PATTERN, clean, clean_or_token
 from sellthrough.operators.allocate import street_totals
 from sellthrough.operators.rollup import purchase_groups, street_rows
@@ -39,7 +39,8 @@ def duplicate_lines(rows: DataFrame) -> DataFrame:
     shown = (SOURCE_ID, SHEET, "COD_CLIENTE", "MES")
     h1, h2 = _row_hashes(rows, SHEET_COLUMNS)
     return (
-        rows.groupBy(joined_text(shown).alias("__shown"), h1.alias("__h1"), h2.alias("__h2")).agg(F.count(F.lit(1)).alias("copies"))
+        rows.select(joined_text(shown).alias("__shown"), h1.alias("__h1"), h2.alias("__h2")).transform(dealt_out, "__h1")
+        .groupBy("__shown", "__h1", "__h2").agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .transform(split_text, "__shown", shown)
         .select(*shown, "copies")

@@ -3,7 +3,11 @@
 import io
 from contextlib import redirect_stdout
 
+from pyspark.sql import functions as F
+
+from sellthrough.operators import audits as audit_ops
 from sellthrough.plans import allocation, reports
+from sellthrough.schema import SHEET_ROW_SCHEMA
 
 
 def _plan(df) -> str:
@@ -43,3 +47,15 @@ def test_fact_write_is_rebalanced_by_workbook(spark, data_root):
     planned = fact.planned_fact(spark, f"{data_root}/sf0.001")
     plan = _plan(planned.select(*FACT_COLUMNS).hint("rebalance", "SOURCE_ID"))
     assert "REBALANCE_PARTITIONS_BY_COL" in plan
+
+
+def _numbered_rows(spark, schema):
+    return spark.range(9).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _below_the_shuffle(df) -> str:
+    return _plan(df).split("\n\n")[0].split("Exchange", 1)[1]
+
+
+def test_unique_lines_are_not_counted_before_the_shuffle(spark):
+    assert "Aggregate" not in _below_the_shuffle(audit_ops.duplicate_lines(_numbered_rows(spark, SHEET_ROW_SCHEMA)))
