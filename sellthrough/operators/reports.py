@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellthrough.functions.joined import joined_text, split_text
+from sellthrough.functions.joined import dealt_out, joined_text, split_text
 from sellthrough.functions.arith import ratio_or_null, zero_filled
 from sellthrough.operators.columns import numeric_columns, text_columns
 from sellthrough.operators.rollup import street_rows
@@ -178,5 +178,6 @@ def without_customers(fact: DataFrame) -> DataFrame:
     rest = fact.drop(*REMAPPED_COLUMNS)
     numbers = numeric_columns(rest)
     texts = text_columns(rest)
-    sums = rest.groupBy(joined_text(texts).alias("__texts")).agg(*[F.sum(zero_filled(c)).alias(c) for c in numbers])
+    lines = dealt_out(rest.select(joined_text(texts).alias("__texts"), *numbers), "__texts")
+    sums = lines.groupBy("__texts").agg(*[F.sum(zero_filled(c)).alias(c) for c in numbers])
     return split_text(sums, "__texts", texts).select(*rest.columns)

@@ -6,8 +6,9 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from sellthrough.operators import audits as audit_ops
+from sellthrough.operators import reports as report_ops
 from sellthrough.plans import allocation, reports
-from sellthrough.schema import SHEET_ROW_SCHEMA
+from sellthrough.schema import FACT_SCHEMA, SHEET_ROW_SCHEMA
 
 
 def _plan(df) -> str:
@@ -59,3 +60,7 @@ def _below_the_shuffle(df) -> str:
 
 def test_unique_lines_are_not_counted_before_the_shuffle(spark):
     assert "Aggregate" not in _below_the_shuffle(audit_ops.duplicate_lines(_numbered_rows(spark, SHEET_ROW_SCHEMA)))
+
+
+def test_rows_without_customers_are_not_summed_before_the_shuffle(spark):
+    assert "Aggregate" not in _below_the_shuffle(report_ops.without_customers(_numbered_rows(spark, FACT_SCHEMA)))
