@@ -40,7 +40,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of all documents, placed in as few training sequences as possible."""
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
-    return packing.pack(pieces, SEQUENCE_TOKENS)
+    # Written first: in one task with the packing, a second Python worker would come to hold a tokenizer too.
+    return packing.pack(staged(pieces, "token-pieces"), SEQUENCE_TOKENS)
 
 
 STAGES = [

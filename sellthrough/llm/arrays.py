@@ -103,7 +103,7 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 def _power(kind: str, n: int) -> np.ndarray:
     if len(_powers[kind]) < n:
         base = 0x2545F4914F6CDD1D if kind == "up" else pow(0x2545F4914F6CDD1D, -1, 2**64)
-        steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        steps = np.full(max(n, 2 * len(_powers[kind])), base, np.uint64)
         steps[0] = 1
         _powers[kind] = np.multiply.accumulate(steps)
     return _powers[kind][:n]

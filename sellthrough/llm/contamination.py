@@ -184,7 +184,9 @@ class Group:
         # The place of each word of the block among the group's own; the last one stands for all others.
         self.place = np.full(len(weights) + 1, len(own), np.int32)
         self.place[own] = np.arange(len(own))
-        rows = spark.createDataFrame([(self.place[part].tolist(),) for _, part in parts], "words array<int>").coalesce(2)
+        # As an Arrow table, which Spark reads without further Python workers beside those of the next step.
+        words = pa.array([self.place[part] for _, part in parts], pa.list_(pa.int32()))
+        rows = spark.createDataFrame(pa.table({"words": words})).coalesce(2)
         space = latent_space(rows, weights[own]) * weights[own, None]
         self.space = np.append(space, np.zeros((1, space.shape[1])), axis=0).astype(np.float32)
         self.norms = np.maximum([np.sqrt((np.bincount(part, weights[part]) ** 2).sum()) for _, part in parts], 1e-9)

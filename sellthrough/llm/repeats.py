@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.llm.arrays import SLICE_BYTES, slices, span_hashes, staged, text_bytes, window_hashes
+from sellthrough.llm.arrays import SMALL_SLICE_BYTES, slices, span_hashes, staged, text_bytes, window_hashes
 
 LENGTH = 200
 GRAM = 32
@@ -33,11 +33,11 @@ _NO_ID = -(2**63)
 
 def _parts(x: np.ndarray, at: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """The slice itself, or a single long text in parts that share ``length - 1`` bytes; and where each begins."""
-    if len(at) > 2 or len(x) <= 2 * SLICE_BYTES:
+    if len(at) > 2 or len(x) <= 2 * SMALL_SLICE_BYTES:
         yield x, at, 0
         return
-    for begin in range(0, len(x) - length + 1, SLICE_BYTES):
-        part = x[begin:begin + SLICE_BYTES + length - 1]
+    for begin in range(0, len(x) - length + 1, SMALL_SLICE_BYTES):
+        part = x[begin:begin + SMALL_SLICE_BYTES + length - 1]
         yield part, np.array([0, len(part)]), begin
 
 
@@ -74,7 +74,7 @@ def text_runs(docs: DataFrame, length: int) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SMALL_SLICE_BYTES):
             ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "key"))
             for x, at, begin in _parts(*text_bytes(batch.column("text")), length):
                 row, start, end, anchor, inner = _runs(x, at, length)

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -83,6 +84,12 @@ def test_pieces_fill_sequences_without_gaps(docs, texts):
     assert len(sequences) <= math.ceil(sum(r["length"] for r in rows) / 64) + 2
 
 
+def test_tokenizer_and_packing_run_in_separate_tasks(spark, docs, monkeypatch):
+    monkeypatch.setattr(packing, "pack", lambda pieces, capacity: pieces)
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "")
+    assert "MapInArrow" not in pieces._jdf.queryExecution().executedPlan().toString() and pieces.count() >= docs.count()
+
+
 def test_components_equal_union_find(spark):
     rng = random.Random(1)
     links = [(rng.randrange(60), rng.randrange(60)) for _ in range(45)] + [(100 + k, 101 + k) for k in range(9)]
@@ -152,6 +159,15 @@ def test_very_long_text_of_one_character_keeps_its_first_string(spark):
     assert len(found) == 4 and kept == {1: "-", 2: "x", 3: prose(1, 50)}
 
 
+def test_long_texts_are_searched_in_little_memory():
+    x = np.frombuffer(random.Random(3).randbytes(3_000_000), np.uint8)
+    tracemalloc.start()
+    found = sum(len(repeats._runs(part, at, 200)[0]) for part, at, _ in repeats._parts(x, np.array([0, len(x)]), 200))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 10_000 and peak < 100e6
+
+
 def test_line_that_many_texts_share(spark):
     line = prose(5, 60)
     rows = [(k, f"{prose(100 + k, 40)} {line} {prose(900 + k, 40)}") for k in range(300)]
