@@ -137,6 +137,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFra
 
     Every row is judged by its text alone, empty and null texts too.
     """
-    measured = staged(with_statistics(numbered(docs)), "text-statistics")
-    score = fit_score(labelled_statistics(measured.select("doc_id", *STATISTICS), labels))
+    measured = with_statistics(numbered(docs))
+    # Texts are measured again for the choice: that takes less than a second copy of them all on disk.
+    score = fit_score(labelled_statistics(staged(measured.select("doc_id", *STATISTICS), "text-statistics"), labels))
     return measured.where(score >= least).drop(*STATISTICS).toDF(*docs.columns)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.llm.arrays import SMALL_SLICE_BYTES, slices, span_hashes, staged, text_bytes, window_hashes
+from sellthrough.llm.arrays import SMALL_SLICE_BYTES, numbered, slices, span_hashes, staged, text_bytes, window_hashes
 
 LENGTH = 200
 GRAM = 32
@@ -162,11 +162,14 @@ def _sent(**columns) -> pa.RecordBatch:
 def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = False, most_kinds: int = MOST_KINDS) -> DataFrame:
     """``id, key, start, end``: byte spans of ``docs(id, key, text)`` made of strings with another copy.
 
+    Other columns are carried along to the comparison, so that a later join of ``docs`` on ``id`` and ``key`` can use the
+    same shuffle of the texts.
+
     With ``keep_first``, only strings that also start at an earlier place count: in a row with a smaller ``id``
     (or equal ``id`` and smaller ``key``), or before in the same text.  Spans may overlap.
     """
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = staged(repeated_runs(staged(text_runs(docs, length), "text-runs")), "repeated-runs")
+    runs = staged(repeated_runs(staged(text_runs(docs.select("id", "key", "text"), length), "text-runs")), "repeated-runs")
     settled = (F.col("copies") > 1) & (~F.col("first") if keep_first else F.lit(True))
     wanted = runs.where("first and (kinds > 1 or inner)").groupBy("id", "key").agg(F.collect_set(F.struct(
         "start", "end", "anchor", (F.col("kinds") > most_kinds).alias("hot"))).alias("wanted"))
@@ -235,19 +238,18 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fa
     empty.  Rows that repeat id and text are copies of each other, but one document for ``keep_first``.
     Columns that already have one of the added names are replaced.
     """
-    docs = docs.drop("_kept", "_bytes", "_removed", "_spans", "_id", "_key", "_found")
-    key = F.xxhash64(F.coalesce("text", F.lit("")))
-    marked = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))).withColumn("_key", key)
-    places = marked.select(F.col("_id").alias("id"), F.col("_key").alias("key"), F.col("text").cast("string").alias("text"))
-    spans = repeated_spans(places, length, keep_first, most_kinds).groupBy(F.col("id").alias("_id"), F.col("key").alias("_key")).agg(
-        F.collect_set(F.struct("start", "end")).alias("_found"))
-    names = docs.columns
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    docs = docs.drop("_kept", "_bytes", "_removed", "_spans")
+    marked = numbered(docs).withColumns({
+        "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), "key": F.xxhash64(F.coalesce("text", F.lit("")))})
+    spans = repeated_spans(marked, length, keep_first, most_kinds).groupBy("id", "key").agg(
+        F.collect_set(F.struct("start", "end")).alias("found"))
+    names = numbered(docs).columns
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered(docs).schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             kept, counts = [], []
-            for text, found in zip(batch.column("text").to_pylist(), batch.column("_found").to_pylist()):
+            for text, found in zip(batch.column("text").to_pylist(), batch.column("found").to_pylist()):
                 data = (text or "").encode()
                 left, end, n = [], 0, 0
                 for a, b in sorted((s["start"], s["end"]) for s in found or ()):
@@ -263,8 +265,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fa
                 [*(batch.column(c) for c in names), pa.array(kept, pa.binary()), *(pa.array(v, pa.int64()) for v in sizes)],
                 [*names, "_kept", "_bytes", "_removed", "_spans"])
 
-    return marked.join(spans, ["_id", "_key"], "left").select(*names, "_found").mapInArrow(
-        apply, f"{fields}, _kept binary, _bytes long, _removed long, _spans long")
+    return marked.join(spans, ["id", "key"], "left").select(*names, "found").mapInArrow(
+        apply, f"{fields}, _kept binary, _bytes long, _removed long, _spans long",
+    ).toDF(*docs.columns, "_kept", "_bytes", "_removed", "_spans")
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

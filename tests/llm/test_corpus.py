@@ -143,6 +143,19 @@ def test_repeated_strings_equal_brute_force(docs, texts, keep_first, most_kinds)
         assert r["words"] == "clash"
 
 
+def test_texts_are_shuffled_once_to_cut_repeats(spark, docs, capsys):
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = repeats.cut_repeats(docs)
+        cut.collect()
+        cut.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    assert any("text#" in line and "Exchange hashpartitioning(id#" in line for line in final.splitlines() if "ReusedExchange" in line)
+
+
 def test_suffixes_are_ranked_alphabetically():
     x = np.random.default_rng(1).integers(0, 256, 2000).astype(np.uint8)
     x[300:700], x[1500:1900] = x[900:1300], 7
@@ -295,6 +308,14 @@ def test_quality_rules_reject_noise(spark):
     assert kept == set(range(1, 200, 2))
 
 
+def test_quality_filter_writes_no_copy_of_the_texts(spark, docs, monkeypatch):
+    written = []
+    monkeypatch.setattr(quality, "staged", lambda df, name: written.append(df.columns) or df)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(20)], "doc_id long, label int")
+    assert quality.keep_good(docs, labels, least=0.0).count() == docs.count()
+    assert written and not any("text" in columns for columns in written)
+
+
 def test_empty_tables(spark, empty):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert simhash.near_duplicates(empty).count() == 0
